@@ -170,19 +170,24 @@ class CheckDocument:
         return df
 
     @cached_property
-    def modifiers(self) -> DataFrame:
-        """Current image per (check_id, item_id, modifier_index)."""
+    def modifiers_rows(self) -> DataFrame:
+        """Every version of each key (one row per check version listing it)."""
         df = self._item_children("modifiers")
         c = F.col("_c")
         df = df.select("check_id", "item_id", F.col("child_index").alias("modifier_index"), *ORDER,
                        as_long(c["groupId"]).alias("group_id"), c["groupName"].alias("group_name"),
                        c["name"].alias("name"), c["type"].alias("type"),
                        money(c["price"]).alias("price"))
-        return latest(df, ["check_id", "item_id", "modifier_index"])
+        return df
 
     @cached_property
-    def item_taxes(self) -> DataFrame:
-        """Current image per (check_id, item_id, tax_index) with the check's fiscal date."""
+    def modifiers(self) -> DataFrame:
+        """Current image per (check_id, item_id, modifier_index)."""
+        return latest(self.modifiers_rows, ["check_id", "item_id", "modifier_index"])
+
+    @cached_property
+    def item_taxes_rows(self) -> DataFrame:
+        """Every version of each key (one row per check version listing it)."""
         df = self._item_children("taxes")
         c = F.col("_c")
         df = df.select("check_id", "item_id", F.col("child_index").alias("tax_index"), *ORDER,
@@ -191,13 +196,17 @@ class CheckDocument:
                        try_cast(c["percent"], AMOUNT4).alias("percent"),
                        money(c["taxBasis"]).alias("tax_basis"), money(c["tax"]).alias("tax"),
                        as_bool(c["isTaxIncluded"]).alias("is_included"))
-        cur = latest(df, ["check_id", "item_id", "tax_index"])
+        return df
+
+    @cached_property
+    def item_taxes(self) -> DataFrame:
+        """Current image per (check_id, item_id, tax_index) with the check's fiscal date."""
+        cur = latest(self.item_taxes_rows, ["check_id", "item_id", "tax_index"])
         return cur.join(self.check_fiscal, "check_id", "left")
 
     @cached_property
-    def item_discounts(self) -> DataFrame:
-        """Current image per (check_id, item_id, discount_id), from versions whose
-        header discount is positive."""
+    def item_discounts_rows(self) -> DataFrame:
+        """Every version of each key (one row per check version listing it)."""
         items = J.parse_array("items", J.ITEMS)
         bal = J.parse_object("balance", J.BALANCE)
         df = self._base(items.alias("_items"), money(bal["discount"]).alias("_disc"))
@@ -206,9 +215,16 @@ class CheckDocument:
         df = df.select("check_id", *ORDER, as_long(F.col("_it.id")).alias("item_id"),
                        F.explode(F.col("_it.discounts")).alias("_d"))
         df = df.select("check_id", "item_id", *ORDER, *_discount_fields(F.col("_d"), False))
-        return latest(df, ["check_id", "item_id", "discount_id"])
+        return df
 
     # ---- info arrays -----------------------------------------------------
+
+    @cached_property
+    def item_discounts(self) -> DataFrame:
+        """Current image per (check_id, item_id, discount_id), from versions whose
+        header discount is positive."""
+        return latest(self.item_discounts_rows, ["check_id", "item_id", "discount_id"])
+
     @cached_property
     def _info_rows(self) -> DataFrame:
         info = J.parse_object("info", J.INFO)
@@ -217,12 +233,17 @@ class CheckDocument:
             F.col("_i").isNotNull())
 
     @cached_property
-    def check_discounts(self) -> DataFrame:
-        """Current image per (check_id, discount_id) of check-level discounts."""
+    def check_discounts_rows(self) -> DataFrame:
+        """Every version of each key (one row per check version listing it)."""
         df = self._info_rows.filter(F.col("_disc") > 0)
         df = df.select("check_id", *ORDER, F.explode(F.col("_i.discounts")).alias("_d"))
         df = df.select("check_id", *ORDER, *_discount_fields(F.col("_d"), True))
-        return latest(df, ["check_id", "discount_id"])
+        return df
+
+    @cached_property
+    def check_discounts(self) -> DataFrame:
+        """Current image per (check_id, discount_id) of check-level discounts."""
+        return latest(self.check_discounts_rows, ["check_id", "discount_id"])
 
     @cached_property
     def _surcharge_rows(self) -> DataFrame:
@@ -231,8 +252,8 @@ class CheckDocument:
         return df.withColumn("surcharge_line_id", as_long(F.col("_s.id")))
 
     @cached_property
-    def surcharges(self) -> DataFrame:
-        """Current image per (check_id, surcharge_line_id): fees and gratuities."""
+    def surcharges_rows(self) -> DataFrame:
+        """Every version of each key (one row per check version listing it)."""
         s = F.col("_s")
         df = self._surcharge_rows.select(
             "check_id", "surcharge_line_id", *ORDER,
@@ -245,11 +266,16 @@ class CheckDocument:
             money(s["appliedValue"]).alias("applied_value"),
             F.coalesce(as_bool(s["printOnReceip"]), as_bool(s["printOnReceipt"]))
             .alias("print_on_receipt"))
-        return latest(df, ["check_id", "surcharge_line_id"])
+        return df
 
     @cached_property
-    def fee_taxes(self) -> DataFrame:
-        """Current image per (check_id, surcharge_line_id, tax_index)."""
+    def surcharges(self) -> DataFrame:
+        """Current image per (check_id, surcharge_line_id): fees and gratuities."""
+        return latest(self.surcharges_rows, ["check_id", "surcharge_line_id"])
+
+    @cached_property
+    def fee_taxes_rows(self) -> DataFrame:
+        """Every version of each key (one row per check version listing it)."""
         df = self._surcharge_rows.select(
             "check_id", "surcharge_line_id", *ORDER,
             F.posexplode(F.col("_s.taxes")).alias("tax_index", "_t"))
@@ -262,9 +288,15 @@ class CheckDocument:
                        money(t["basis"]).alias("basis"),
                        money(t["appliedValue"]).alias("applied_value"),
                        F.coalesce(money(t["tax"]), F.lit(0).cast("decimal(18,2)")).alias("tax"))
-        return latest(df, ["check_id", "surcharge_line_id", "tax_index"])
+        return df
 
     # ---- payments ----------------------------------------------------------
+
+    @cached_property
+    def fee_taxes(self) -> DataFrame:
+        """Current image per (check_id, surcharge_line_id, tax_index)."""
+        return latest(self.fee_taxes_rows, ["check_id", "surcharge_line_id", "tax_index"])
+
     @cached_property
     def _payment_rows(self) -> DataFrame:
         pays = J.parse_array("payments", J.PAYMENTS)
@@ -275,8 +307,8 @@ class CheckDocument:
         return df.withColumn("payment_id", as_long(F.col("_pay.id")))
 
     @cached_property
-    def payments(self) -> DataFrame:
-        """Current image per (check_id, payment_id)."""
+    def payments_rows(self) -> DataFrame:
+        """Every version of each key (one row per check version listing it)."""
         p = F.col("_pay")
         brand = F.trim(p["ccData"]["cardBrand"])
         df = self._payment_rows.select(
@@ -292,11 +324,16 @@ class CheckDocument:
             as_long(p["ccData"]["transactionID"]).alias("transaction_id"),
             p["ccData"]["batchNumber"].alias("batch_number"),
             F.col("version_fiscal_date").alias("fiscal_date"))
-        return latest(df, ["check_id", "payment_id"])
+        return df
 
     @cached_property
-    def refunds(self) -> DataFrame:
-        """Current image per (payment_id, refund_index); the key has no check id."""
+    def payments(self) -> DataFrame:
+        """Current image per (check_id, payment_id)."""
+        return latest(self.payments_rows, ["check_id", "payment_id"])
+
+    @cached_property
+    def refunds_rows(self) -> DataFrame:
+        """Every version of each key (one row per check version listing it)."""
         df = self._payment_rows.select(
             "payment_id", "check_id", *ORDER,
             F.posexplode(F.col("_pay.refunds")).alias("refund_index", "_r"))
@@ -306,12 +343,17 @@ class CheckDocument:
                        money(r["refundAmount"]).alias("refund_amount"),
                        as_ts(r["refundedAt"]).alias("refunded_at"),
                        F.substring_index(r["sessionMoniker"], "@", 1).alias("refunded_by"))
-        return latest(df, ["payment_id", "refund_index"])
+        return df
+
+    @cached_property
+    def refunds(self) -> DataFrame:
+        """Current image per (payment_id, refund_index); the key has no check id."""
+        return latest(self.refunds_rows, ["payment_id", "refund_index"])
 
     # ---- gift cards and activities ------------------------------------------
     @cached_property
-    def gift_card_sales(self) -> DataFrame:
-        """Current image per (check_id, card_line_id) with the check's fiscal date."""
+    def gift_card_sales_rows(self) -> DataFrame:
+        """Every version of each key (one row per check version listing it)."""
         cards = J.parse_array("gift_cards", J.GIFT_CARDS)
         df = self._base(cards.alias("_g")).filter(F.col("_g").isNotNull())
         df = df.select("check_id", *ORDER, F.explode("_g").alias("_c"))
@@ -320,12 +362,17 @@ class CheckDocument:
                        c["account"].alias("account"), c["merchantId"].alias("merchant_id"),
                        as_bool(c["isReload"]).alias("is_reload"), c["status"].alias("status"),
                        money(c["amount"]).alias("amount"))
-        cur = latest(df, ["check_id", "card_line_id"])
+        return df
+
+    @cached_property
+    def gift_card_sales(self) -> DataFrame:
+        """Current image per (check_id, card_line_id) with the check's fiscal date."""
+        cur = latest(self.gift_card_sales_rows, ["check_id", "card_line_id"])
         return cur.join(self.check_fiscal, "check_id", "left")
 
     @cached_property
-    def activities(self) -> DataFrame:
-        """Current image per (check_id, activity_index) of the audit trail."""
+    def activities_rows(self) -> DataFrame:
+        """Every version of each key (one row per check version listing it)."""
         acts = J.parse_array("activities", J.ACTIVITIES)
         df = self._base(acts.alias("_a")).filter(F.col("_a").isNotNull())
         item_void = lambda a: (F.lower(a["type"]).contains("void") & a["type"].startswith("Item"))
@@ -344,7 +391,12 @@ class CheckDocument:
             as_long(e["actor"]["approvedByEmployeeId"]).alias("approved_by"),
             e["info"].alias("info"),
             F.coalesce(voided, F.lit(False)).alias("item_voided"))
-        return latest(df, ["check_id", "activity_index"])
+        return df
+
+    @cached_property
+    def activities(self) -> DataFrame:
+        """Current image per (check_id, activity_index) of the audit trail."""
+        return latest(self.activities_rows, ["check_id", "activity_index"])
 
 
 # ---- contract projections -----------------------------------------------------
