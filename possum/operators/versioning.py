@@ -83,7 +83,8 @@ def scd2(df: DataFrame, keys: Sequence[str], order: Sequence[str] = VERSION_ORDE
                      F.lit(OPEN_END).cast("timestamp_ntz"))
     out = (out.withColumn("valid_to", end)
               .withColumn("is_current", is_current)
-              .withColumn("is_deleted", F.col("last_change_type") == F.lit("d")))
+              .withColumn("is_deleted", F.col("last_change_type") == F.lit("d")
+                          if "last_change_type" in df.columns else F.lit(False)))
     return out.drop("_next", "_top")
 
 

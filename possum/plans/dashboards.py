@@ -64,7 +64,7 @@ def _dashboard_rows(doc: CheckDocument, dims: Dimensions, locations=None) -> Dat
         F.lit(None).cast("bigint").alias("menu_item_id"),
         F.when(~voided, F.lit(1)).otherwise(0).alias("checks"),
         F.when(~voided, F.col("party_size")).otherwise(0).alias("guests"),
-        F.when(~voided, F.col("surcharge") - F.col("gratuities")).alias("fees"),
+        F.when(~voided, F.col("fees")).alias("fees"),
         F.when(~voided, F.col("gratuities")).alias("gratuity"),
         F.when(~voided, (seconds_between("opened_at", "closed_at") / 60)).alias("table_minutes"),
         F.when(~voided, F.col("discount_check")).alias("check_discounts"),
