@@ -14,7 +14,7 @@ from possum.operators.versioning import latest
 from possum.plans.checks import SOLD_ITEM, CheckDocument
 from possum.plans.dims import Dimensions
 from possum.plans.labor import DEFAULT_AS_OF, _instant, payroll_offsets
-from possum.plans.reports import NOT_TRAINING
+from possum.plans.reports import not_training
 from possum.plans.scope import as_date, in_scope, parse_locations
 from possum.sources import documents as J
 from possum.functions.values import as_date as text_date, money, try_cast
@@ -51,7 +51,7 @@ def _today(as_of) -> dt.date:
 
 def _dashboard_rows(doc: CheckDocument, dims: Dimensions, locations=None) -> DataFrame:
     """Check rows and item rows with local hour, daypart, order type, menu item."""
-    checks = doc.checks.filter(NOT_TRAINING & F.col("status").isin("Closed", "Voided", "MergeVoided"))
+    checks = doc.checks.filter(not_training() & F.col("status").isin("Closed", "Voided", "MergeVoided"))
     locs = parse_locations(locations)
     if locs is not None:
         checks = checks.filter(F.col("location_id").isin(locs))
@@ -64,7 +64,7 @@ def _dashboard_rows(doc: CheckDocument, dims: Dimensions, locations=None) -> Dat
         F.lit(None).cast("bigint").alias("menu_item_id"),
         F.when(~voided, F.lit(1)).otherwise(0).alias("checks"),
         F.when(~voided, F.col("party_size")).otherwise(0).alias("guests"),
-        F.when(~voided, F.col("fees")).alias("fees"),
+        F.when(~voided, F.col("surcharge")).alias("fees"),
         F.when(~voided, F.col("gratuities")).alias("gratuity"),
         F.when(~voided, (seconds_between("opened_at", "closed_at") / 60)).alias("table_minutes"),
         F.when(~voided, F.col("discount_check")).alias("check_discounts"),
@@ -144,7 +144,7 @@ def live_sales(spark: SparkSession, root: str, day=None, locations=None) -> Data
         day = rows.agg(F.max("info_day").alias("d")).first()["d"]
     cur = latest(rows, ["check_id"])
     cur = cur.filter((F.col("info_day") == F.lit(as_date(day))) & (F.col("status") != "Opened")
-                     & NOT_TRAINING)
+                     & not_training())
     locs = parse_locations(locations)
     if locs is not None:
         cur = cur.filter(F.col("location_id").isin(locs))

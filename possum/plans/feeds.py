@@ -15,7 +15,7 @@ from possum.plans.checks import SOLD_ITEM, CheckDocument
 from possum.plans.dims import Dimensions
 from possum.plans.flat import shifts_current
 from possum.plans.reports import (
-    NOT_TRAINING, closed_checks, discount_detail_rows, fee_detail_rows, modifier_sales_rows,
+    not_training, closed_checks, discount_detail_rows, fee_detail_rows, modifier_sales_rows,
     product_mix_rows, sold_items, tax_detail_rows, tender_detail_rows, void_detail_rows)
 from possum.plans.scope import as_date, in_scope, parse_locations
 from possum.sources import documents as J
@@ -125,7 +125,7 @@ def feed_dayparts_rows(doc: CheckDocument, dims: Dimensions, start=None, end=Non
     location is taken as the earliest local opening time-of-day of any check
     in that daypart there.
     """
-    all_closed = doc.checks.filter((F.col("status") == "Closed") & NOT_TRAINING).join(
+    all_closed = doc.checks.filter((F.col("status") == "Closed") & not_training()).join(
         dims.locations.select("location_id", "tz_name"), "location_id", "left")
     tod = F.date_format(local_time("opened_at", "tz_name"), "HH:mm")
     starts = all_closed.groupBy("location_id", "day_part_id").agg(F.min(tod).alias("daypart_start"))
@@ -282,7 +282,7 @@ def workforce_sales_feed(spark: SparkSession, root: str, start=None, end=None,
     """Net sales, covers and checks per location, fiscal day and order type
     for closed, fully paid checks (a check whose current row is a delete counts)."""
     doc = CheckDocument(spark, root, deletes="keep")
-    c = doc.checks.filter((F.col("status") == "Closed") & NOT_TRAINING & (F.col("unpaid") == 0)
+    c = doc.checks.filter((F.col("status") == "Closed") & not_training() & (F.col("unpaid") == 0)
                           & in_scope("fiscal_date", "location_id", start, end, locations))
     return c.groupBy("location_id", "fiscal_date", "order_type_id").agg(
         F.coalesce(F.sum("net"), F.lit(0)).cast(MONEY).alias("net_sales"),

@@ -18,7 +18,7 @@ from possum.operators.versioning import OPEN_END, dedupe, latest, valid_from
 from possum.plans.checks import SOLD_ITEM, CheckDocument
 from possum.plans.dims import Dimensions
 from possum.plans.flat import DIMENSIONS, current_dimension, dimension_history, shifts_current
-from possum.plans.reports import NOT_TRAINING, product_mix_rows
+from possum.plans.reports import not_training, product_mix_rows
 from possum.plans.scope import as_date
 from possum.sources import documents as J
 from possum.sources.changelog import TABLES, VERSION_ORDER, ChangeLog
@@ -177,7 +177,7 @@ def reconcile_rows(doc: CheckDocument) -> DataFrame:
     last_items = latest(v.filter("_items_ok").select("check_id", *ORDER, "array_item", "item_tax"),
                         ["check_id"]).select("check_id", F.col("array_item").alias("_li"),
                                              F.col("item_tax").alias("_lt"))
-    cur = cur.filter((F.col("status") == "Closed") & NOT_TRAINING & F.col("_header_ok")
+    cur = cur.filter((F.col("status") == "Closed") & not_training() & F.col("_header_ok")
                      & (F.col("_items_ok") | F.col("_marker")))
     cur = cur.join(last_items, "check_id", "left")
     from_marker = F.col("_marker")

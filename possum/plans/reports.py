@@ -23,7 +23,9 @@ from possum.plans.flat import (
 from possum.plans.scope import as_date, in_scope, parse_locations
 from possum.sources.changelog import ChangeLog
 
-NOT_TRAINING = ~F.coalesce(F.col("is_training"), F.lit(False))
+def not_training():
+    """Rows of non-training checks (a NULL flag counts as not training)."""
+    return ~F.coalesce(F.col("is_training"), F.lit(False))
 REDEMPTIONS = ("Adjust", "NoNSFSale", "VoidSale")
 RELOADS = ("Reload", "VoidReload")
 ISSUES = ("Issue", "VoidIssue")
@@ -31,7 +33,7 @@ ISSUES = ("Issue", "VoidIssue")
 
 def closed_checks(doc: CheckDocument, start=None, end=None, locations=None) -> DataFrame:
     """Current Closed, non-training checks with fiscal date and location in scope."""
-    return doc.checks.filter((F.col("status") == "Closed") & NOT_TRAINING
+    return doc.checks.filter((F.col("status") == "Closed") & not_training()
                              & in_scope("fiscal_date", "location_id", start, end, locations))
 
 
@@ -192,7 +194,7 @@ def fee_detail(spark: SparkSession, root: str, start=None, end=None, locations=N
 
 
 def tender_detail_rows(doc: CheckDocument, start=None, end=None, locations=None) -> DataFrame:
-    checks = doc.checks.filter(NOT_TRAINING).select("check_id", "location_id")
+    checks = doc.checks.filter(not_training()).select("check_id", "location_id")
     pays = doc.payments.filter(F.col("payment_status") == "Success").join(checks, "check_id")
     pays = pays.filter(in_scope("fiscal_date", "location_id", start, end, locations))
     amount = F.when(F.col("payment_type") == "Cash", F.col("amount_applied")).otherwise(F.col("total"))
@@ -234,7 +236,7 @@ def item_void_value(doc: CheckDocument) -> DataFrame:
 
 
 def void_detail_rows(doc: CheckDocument, start=None, end=None, locations=None) -> DataFrame:
-    checks = doc.checks.filter(NOT_TRAINING & in_scope("fiscal_date", "location_id", start, end, locations)) \
+    checks = doc.checks.filter(not_training() & in_scope("fiscal_date", "location_id", start, end, locations)) \
         .select("check_id", "location_id", "fiscal_date", "opened_at",
                 F.col("status").alias("check_status"), F.col("gross").alias("check_gross"))
     acts = doc.activities.filter(F.col("is_void")).join(checks, "check_id")
@@ -262,7 +264,7 @@ def tips_and_gratuities(spark: SparkSession, root: str, start=None, end=None,
                         locations=None) -> DataFrame:
     """Tip and gratuity per closed check closed strictly inside (start, end)."""
     doc = CheckDocument(spark, root)
-    c = doc.checks.filter((F.col("status") == "Closed") & NOT_TRAINING)
+    c = doc.checks.filter((F.col("status") == "Closed") & not_training())
     if start is not None:
         c = c.filter(F.col("closed_at") > F.lit(start).cast("timestamp"))
     if end is not None:
