@@ -17,6 +17,11 @@ class Dimensions:
     def __init__(self, spark: SparkSession, root: str):
         self.log = ChangeLog(spark, root)
 
+    @classmethod
+    def of(cls, log: ChangeLog) -> "Dimensions":
+        """Dimensions over an existing change-log reader."""
+        return cls(log.spark, log.root)
+
     @cached_property
     def menu_items(self) -> DataFrame:
         return current_dimension(self.log, "menu_item").select(
