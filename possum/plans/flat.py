@@ -189,8 +189,8 @@ def current_dimension(log: ChangeLog, entity: str) -> DataFrame:
 
 def dimension_history(log: ChangeLog, entity: str) -> DataFrame:
     """Every version of a dimension with validity range and flags."""
-    df = dedupe(log.read(DIMENSIONS[entity], deletes="keep"))
-    df = df.withColumn("natural_key", _natural_key(entity))
+    df = log.read(DIMENSIONS[entity], deletes="keep").withColumn("natural_key", _natural_key(entity))
+    df = dedupe(df, ["natural_key", "sequence_number", "src_version"])
     return scd2(df, ["natural_key"]).withColumn("entity", F.lit(entity))
 
 
