@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum.functions.values import (
-    AMOUNT4, as_bool, as_date, as_long, as_ts, money, try_cast)
+    NOT_MODIFIED, AMOUNT4, as_bool, as_date, as_long, as_ts, money, try_cast)
 from possum.operators.versioning import latest, version_count
 from possum.sources import documents as J
 from possum.sources.changelog import VERSION_ORDER, ChangeLog
@@ -67,9 +67,17 @@ def _discount_fields(d: Column, upper_reason: bool) -> list[Column]:
 class CheckDocument:
     """Versioned facts of the check document under one change-log root."""
 
-    def __init__(self, spark: SparkSession, root: str, deletes: str = "ignore"):
+    def __init__(self, spark: SparkSession, root: str, deletes: str = "ignore",
+                 materialize: bool | None = False):
+        """materialize: write the parsed versions once, bucketed by check id,
+        to the cluster's shared folder and derive every fact from that copy.
+        Jobs that combine several facts pass None, which does so whenever the
+        session names a shared checkpoint folder; single-fact jobs parse
+        inline, reading only the JSON columns they need."""
+        self.spark = spark
         self.log = ChangeLog(spark, root)
         self.deletes = deletes
+        self.materialize = materialize
 
     # ---- version rows -------------------------------------------------
     @cached_property
@@ -77,15 +85,52 @@ class CheckDocument:
         """Usable check change rows; delete rows dropped by default."""
         return self.log.read("check_changes", deletes=self.deletes)
 
+    def _should_materialize(self) -> bool:
+        if self.materialize is not None:
+            return self.materialize
+        return bool(self.spark.sparkContext.getCheckpointDir())
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        """One row per usable check version with every JSON text parsed once.
+
+        Checks are independent of each other, so hash-partitioning this frame
+        by check id lets every later per-check aggregate, window and join run
+        without another shuffle when it is materialized.
+        """
+        df = self.rows.select(
+            F.col("id").alias("check_id"), *ORDER, *CHECK_COLUMNS,
+            J.parse_object("info", J.INFO).alias("info_j"),
+            J.parse_object("balance", J.BALANCE).alias("balance_j"),
+            J.parse_array("items", J.ITEMS).alias("items_j"),
+            (F.col("items") == F.lit(NOT_MODIFIED)).alias("items_not_modified"),
+            J.parse_array("payments", J.PAYMENTS).alias("payments_j"),
+            J.parse_array("activities", J.ACTIVITIES).alias("activities_j"),
+            J.parse_array("gift_cards", J.GIFT_CARDS).alias("gift_cards_j"))
+        if self._should_materialize():
+            df = self._bucketed_copy(df)
+        return df
+
+    def _bucketed_copy(self, df: DataFrame) -> DataFrame:
+        """Write the parsed versions once as a table bucketed by check id in
+        the cluster's shared folder and read it back: a bucketed scan is
+        hash-partitioned by check id, so the facts built from it aggregate
+        and join per check without shuffling the document again."""
+        from possum.sources.sinks import new_run_dir
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        path = new_run_dir(self.spark, "check_versions_parsed")
+        name = "possum_check_versions_" + path.rsplit("-", 1)[-1]
+        (df.repartition(parts, "check_id").write.bucketBy(parts, "check_id")
+           .option("path", path).mode("overwrite").saveAsTable(name))
+        return self.spark.table(name)
+
     def _base(self, *cols) -> DataFrame:
-        return self.rows.select(F.col("id").alias("check_id"), *ORDER, *cols)
+        return self.versions.select("check_id", *ORDER, *cols)
 
     @cached_property
     def headers(self) -> DataFrame:
         """One row per check version with typed header and balance fields."""
-        info = J.parse_object("info", HEADER_SCHEMA)
-        bal = J.parse_object("balance", J.BALANCE)
-        df = self._base(*CHECK_COLUMNS, info.alias("_i"), bal.alias("_b"))
+        df = self._base(*CHECK_COLUMNS, F.col("info_j").alias("_i"), F.col("balance_j").alias("_b"))
         return df.select(
             "check_id", *ORDER, *CHECK_COLUMNS,
             (F.col("_i").isNotNull()).alias("info_valid"),
@@ -118,8 +163,7 @@ class CheckDocument:
     @cached_property
     def item_rows(self) -> DataFrame:
         """One row per item listed by each check version (replays included)."""
-        items = J.parse_array("items", J.ITEMS)
-        df = self._base(items.alias("_items")).filter(F.col("_items").isNotNull())
+        df = self._base(F.col("items_j").alias("_items")).filter(F.col("_items").isNotNull())
         df = df.select("check_id", *ORDER, F.posexplode("_items").alias("item_index", "_it"))
         it = F.col("_it")
         return df.select(
@@ -162,8 +206,7 @@ class CheckDocument:
         return cur.join(self.check_fiscal, "check_id", "left")
 
     def _item_children(self, array: str) -> DataFrame:
-        items = J.parse_array("items", J.ITEMS)
-        df = self._base(items.alias("_items")).filter(F.col("_items").isNotNull())
+        df = self._base(F.col("items_j").alias("_items")).filter(F.col("_items").isNotNull())
         df = df.select("check_id", *ORDER, F.explode("_items").alias("_it"))
         df = df.select("check_id", *ORDER, as_long(F.col("_it.id")).alias("item_id"),
                        F.posexplode(F.col("_it")[array]).alias("child_index", "_c"))
@@ -207,9 +250,8 @@ class CheckDocument:
     @cached_property
     def item_discounts_rows(self) -> DataFrame:
         """Every version of each key (one row per check version listing it)."""
-        items = J.parse_array("items", J.ITEMS)
-        bal = J.parse_object("balance", J.BALANCE)
-        df = self._base(items.alias("_items"), money(bal["discount"]).alias("_disc"))
+        df = self._base(F.col("items_j").alias("_items"),
+                        money(F.col("balance_j.discount")).alias("_disc"))
         df = df.filter(F.col("_items").isNotNull() & (F.col("_disc") > 0))
         df = df.select("check_id", *ORDER, F.explode("_items").alias("_it"))
         df = df.select("check_id", *ORDER, as_long(F.col("_it.id")).alias("item_id"),
@@ -227,9 +269,8 @@ class CheckDocument:
 
     @cached_property
     def _info_rows(self) -> DataFrame:
-        info = J.parse_object("info", J.INFO)
-        bal = J.parse_object("balance", J.BALANCE)
-        return self._base(info.alias("_i"), money(bal["discount"]).alias("_disc")).filter(
+        return self._base(F.col("info_j").alias("_i"),
+                          money(F.col("balance_j.discount")).alias("_disc")).filter(
             F.col("_i").isNotNull())
 
     @cached_property
@@ -299,9 +340,8 @@ class CheckDocument:
 
     @cached_property
     def _payment_rows(self) -> DataFrame:
-        pays = J.parse_array("payments", J.PAYMENTS)
-        info = J.parse_object("info", HEADER_SCHEMA)
-        df = self._base(pays.alias("_p"), as_date(info["fiscalDate"]).alias("version_fiscal_date"))
+        df = self._base(F.col("payments_j").alias("_p"),
+                        as_date(F.col("info_j.fiscalDate")).alias("version_fiscal_date"))
         df = df.filter(F.col("_p").isNotNull())
         df = df.select("check_id", *ORDER, "version_fiscal_date", F.explode("_p").alias("_pay"))
         return df.withColumn("payment_id", as_long(F.col("_pay.id")))
@@ -354,8 +394,7 @@ class CheckDocument:
     @cached_property
     def gift_card_sales_rows(self) -> DataFrame:
         """Every version of each key (one row per check version listing it)."""
-        cards = J.parse_array("gift_cards", J.GIFT_CARDS)
-        df = self._base(cards.alias("_g")).filter(F.col("_g").isNotNull())
+        df = self._base(F.col("gift_cards_j").alias("_g")).filter(F.col("_g").isNotNull())
         df = df.select("check_id", *ORDER, F.explode("_g").alias("_c"))
         c = F.col("_c")
         df = df.select("check_id", as_long(c["id"]).alias("card_line_id"), *ORDER,
@@ -373,8 +412,7 @@ class CheckDocument:
     @cached_property
     def activities_rows(self) -> DataFrame:
         """Every version of each key (one row per check version listing it)."""
-        acts = J.parse_array("activities", J.ACTIVITIES)
-        df = self._base(acts.alias("_a")).filter(F.col("_a").isNotNull())
+        df = self._base(F.col("activities_j").alias("_a")).filter(F.col("_a").isNotNull())
         item_void = lambda a: (F.lower(a["type"]).contains("void") & a["type"].startswith("Item"))
         df = df.select("check_id", *ORDER, "_a", F.posexplode("_a").alias("activity_index", "_e"))
         e = F.col("_e")

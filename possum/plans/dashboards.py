@@ -101,7 +101,7 @@ def sales_dashboard(spark: SparkSession, root: str, start=None, end=None, locati
                     as_of=None) -> DataFrame:
     """Check and item measures by local hour, daypart, order type and menu
     item, with overlapping period flags relative to as_of."""
-    doc, dims = CheckDocument(spark, root), Dimensions(spark, root)
+    doc, dims = CheckDocument(spark, root, materialize=None), Dimensions(spark, root)
     today = _today(as_of)
     rows = _dashboard_rows(doc, dims, locations)
     rows = rows.select("*", *period_flags("fiscal_date", today, "payroll_offset", start, end))
@@ -114,7 +114,7 @@ def manager_sales(spark: SparkSession, root: str, start=None, end=None, location
                   as_of=None) -> DataFrame:
     """Sales measures by location, order type, menu item, category and
     period flags, from last year's end to today; rows with no flag dropped."""
-    doc, dims = CheckDocument(spark, root), Dimensions(spark, root)
+    doc, dims = CheckDocument(spark, root, materialize=None), Dimensions(spark, root)
     today = _today(as_of)
     rows = _dashboard_rows(doc, dims, locations).filter(
         (F.col("fiscal_date") >= F.lit(dt.date(today.year - 1, 12, 31)))
@@ -135,10 +135,9 @@ def live_sales(spark: SparkSession, root: str, day=None, locations=None) -> Data
     of each check with a usable items text, open checks excluded, voided
     checks counted, void amount = item gross."""
     doc = CheckDocument(spark, root, deletes="keep")
-    info = J.parse_object("info", J._struct("fiscalDate", J.CORRUPT))
-    items = J.parse_array("items", J.ITEMS)
     rows = doc._base("status", "location_id", "is_training",
-                     text_date(info["fiscalDate"]).alias("info_day"), items.alias("_items"))
+                     text_date(F.col("info_j.fiscalDate")).alias("info_day"),
+                     F.col("items_j").alias("_items"))
     rows = rows.filter(F.col("_items").isNotNull())
     if day is None:
         day = rows.agg(F.max("info_day").alias("d")).first()["d"]

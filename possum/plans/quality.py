@@ -156,12 +156,10 @@ def reconcile_rows(doc: CheckDocument) -> DataFrame:
     their arrays.  When the current items text is the not-modified marker the
     latest usable items text is used; an unusable current items text drops
     the check."""
-    info = J.parse_object("info", J.INFO)
-    bal = J.parse_object("balance", J.BALANCE)
-    items = J.parse_array("items", J.ITEMS)
     sold = lambda i: i["status"].isin(*SOLD_ITEM)
-    v = doc._base("status", "location_id", "is_training", info.alias("_i"), bal.alias("_b"),
-                  items.alias("_items"), (F.col("items") == F.lit(NOT_MODIFIED)).alias("_marker"))
+    v = doc._base("status", "location_id", "is_training", F.col("info_j").alias("_i"),
+                  F.col("balance_j").alias("_b"), F.col("items_j").alias("_items"),
+                  F.col("items_not_modified").alias("_marker"))
     v = v.select(
         "check_id", *ORDER, "status", "location_id", "is_training", "_marker",
         (F.col("_i").isNotNull() & F.col("_b").isNotNull()).alias("_header_ok"),
