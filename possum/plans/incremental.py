@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,19 @@ def check_incremental_load(spark: SparkSession, root: str, cutoff=None,
     """Two loads of the checks table split at a load-time cutoff (default the
     median load time): the first loads rows landed before it, the second
     appends rows landed after it whose sequence number is above the first
-    load's mark.  Returns, per check, the versions loaded, its current row
+    load's mark.  The default cutoff is the median load time of all stored
+    change rows.  Returns, per check, the versions loaded, its current row
     and the rows the mark made it lose."""
     log = ChangeLog(spark, root)
     rows = log.read("check_changes", deletes="keep").withColumnRenamed("id", "check_id")
     if cutoff is None:
-        micros = rows.agg(F.percentile(F.unix_micros(F.col("load_timestamp").cast("timestamp")),
+        stored = log.raw("check_changes")
+        micros = stored.agg(F.percentile(F.unix_micros(F.col("load_timestamp").cast("timestamp")),
                                        F.lit(0.5))).first()[0]
+        # The median may fall between two microseconds; the ceiling keeps
+        # "load_timestamp < median" exact on microsecond timestamps.
         cutoff = spark.range(1).select(
-            F.timestamp_micros(F.lit(int(micros))).cast("timestamp_ntz")).first()[0]
+            F.timestamp_micros(F.lit(math.ceil(micros))).cast("timestamp_ntz")).first()[0]
     table = table_dir or new_run_dir(spark, "checks_incremental")
     _ensure_checkpoint_dir(spark, table)
     cut = F.lit(cutoff).cast("timestamp_ntz")

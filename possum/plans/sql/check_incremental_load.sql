@@ -1,7 +1,7 @@
 -- Two loads split at the median load time: the second keeps only rows above the
 -- first load's high-water mark; per check, versions kept, current row and lost rows.
 WITH usable AS (SELECT DISTINCT * FROM check_changes WHERE NOT coalesce(truncated, false)),
-cut AS (SELECT make_timestamp(CAST(quantile_cont(epoch_us(load_timestamp), 0.5) AS BIGINT)) AS t FROM usable),
+cut AS (SELECT make_timestamp(CAST(ceil(quantile_cont(epoch_us(load_timestamp), 0.5)) AS BIGINT)) AS t FROM check_changes),
 run1 AS (SELECT u.* FROM usable u, cut WHERE u.load_timestamp < cut.t),
 mark AS (SELECT coalesce(max(sequence_number), 0) AS m FROM run1),
 run2 AS (SELECT u.* FROM usable u, cut, mark WHERE u.load_timestamp >= cut.t AND u.sequence_number > mark.m),
