@@ -58,8 +58,9 @@ WITH cur AS (
 SELECT split.location_id, split.job_position_id, coalesce(jp.name, 'None') AS job_name,
        coalesce(jp.category_name, 'None') AS job_category, count(*) AS shifts,
        sum((capped - ot) / 3600.0) AS regular_hours, sum(ot / 3600.0) AS overtime_hours,
-       -- per shift: (regular + 1.5 x overtime) x rate / 3600, half up to cents, on the stored millionths
-       CAST(sum((2 * CAST(rate_micros AS HUGEINT) * (2 * (capped - ot) + 3 * ot) * 100 + 7200000000) // 14400000000) / 100.0
-            AS DECIMAL(18,2)) AS cost
+       -- per shift: (regular + 1.5 x overtime) x rate / 3600, half away from zero to cents, on the stored millionths
+       CAST(sum(sign(CAST(rate_micros AS HUGEINT) * (2 * (capped - ot) + 3 * ot))
+                * ((2 * abs(CAST(rate_micros AS HUGEINT) * (2 * (capped - ot) + 3 * ot)) * 100 + 7200000000) // 14400000000))
+            / 100.0 AS DECIMAL(18,2)) AS cost
 FROM split LEFT JOIN jp ON jp.id = split.job_position_id
 GROUP BY ALL

@@ -39,7 +39,8 @@ w AS (
     UNION ALL SELECT *, 'this_month' FROM w WHERE fiscal_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'
 )
 SELECT location_id, period, count(DISTINCT employee_id) AS employees,
-       -- exact half-up rounding of sum(rate x seconds) / 3600 on the stored millionths
-       CAST(((2 * sum(CAST(rate_micros AS HUGEINT) * worked_seconds) * 100 + 3600000000) // 7200000000) / 100.0
+       -- exact rounding, half away from zero, of sum(rate x seconds) / 3600 on the stored millionths
+       CAST(sign(sum(CAST(rate_micros AS HUGEINT) * worked_seconds))
+            * ((2 * abs(sum(CAST(rate_micros AS HUGEINT) * worked_seconds)) * 100 + 3600000000) // 7200000000) / 100.0
             AS DECIMAL(18,2)) AS cost
 FROM periods GROUP BY ALL
