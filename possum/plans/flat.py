@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum.functions.values import (
     UNITS6, from_millionths, seconds_between, try_cast)
+from possum.operators.ordered import previous_value
 from possum.operators.versioning import dedupe, latest, scd2, version_count
 from possum.sources import documents as J
 from possum.sources.changelog import ChangeLog
@@ -126,17 +127,19 @@ def gift_card_transactions_current(log: ChangeLog) -> DataFrame:
     """Current gift-card transactions with signed amount and card balances.
 
     The opening balance is the closing balance of the same card's previous
-    transaction (by creation time, then id): a window partitioned by card.
+    transaction (by creation time, then id).  It is found per card and
+    creation day, carrying the last balance of the card's previous day across,
+    so a card with very many transactions is not sorted whole in one task.
     """
     df = log.read("giftcard_txn_changes", deletes="keep")
     cur = latest(df.withColumnRenamed("id", "transaction_id"), ["transaction_id"])
     signed = F.when(F.col("command").isin(*GIFT_CARD_DEBITS), -F.col("amount")).otherwise(F.col("amount"))
-    w = Window.partitionBy("giftcard_id").orderBy("created_at", "transaction_id")
+    cur = previous_value(cur, ["giftcard_id"], [F.to_date("created_at")], ["created_at", "transaction_id"],
+                         "balance", "opening_balance")
     return cur.select(
         "transaction_id", "giftcard_id", "account", "merchant_id",
         try_cast("pos_check_id", "bigint").alias("pos_check_id"), "location_id", "command",
-        "amount", signed.cast("decimal(18,4)").alias("signed_amount"),
-        F.lag("balance").over(w).alias("opening_balance"),
+        "amount", signed.cast("decimal(18,4)").alias("signed_amount"), "opening_balance",
         F.col("balance").alias("closing_balance"), "created_at")
 
 

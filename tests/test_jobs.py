@@ -83,3 +83,14 @@ def test_warehouse_refresh_is_valid_and_repeatable(spark, small, tmp_path):
     assert one == two
     assert one["checks"][1] == checks.check_versions(spark, small).count()
     assert warehouse.published_warehouse(spark, base) == f"{base}/run2"
+
+
+def test_ledger_labor_numbers_each_employees_shifts_in_day_order(spark, data_root):
+    from pyspark.sql import Window
+    from possum.plans import labor
+    for folder in ("sf0.001", "odd"):
+        out = labor.ledger_labor(spark, os.path.join(data_root, folder))
+        plain = Window.partitionBy("employee_id").orderBy("fiscal_date", "shift_id")
+        expected = out.select("shift_id", F.row_number().over(plain).alias("expected"), "line_number")
+        assert out.count() > 0
+        assert expected.filter(F.col("expected") != F.col("line_number")).count() == 0
