@@ -103,3 +103,25 @@ def test_poll_documents_same_whichever_way_the_menu_is_attached(spark, small, mo
     joined = exports.poll_documents(spark, small).select("location_id", "fiscal_date", "xml")
     assert broadcast.count() > 0
     assert broadcast.exceptAll(joined).count() == 0 and joined.exceptAll(broadcast).count() == 0
+
+
+def test_labor_vs_sales_adds_up_to_its_parts(spark, data_root):
+    from possum.plans import labor
+    for folder in ("sf0.001", "odd"):
+        root = os.path.join(data_root, folder)
+        out = labor.labor_vs_sales(spark, root)
+        assert out.count() == out.select("location_id", "fiscal_date").distinct().count()
+        cost = {r.location_id: r.cost for r in labor.labor_cost_summary(spark, root)
+                .groupBy("location_id").agg(F.sum("cost").alias("cost")).collect()}
+        got_cost = {r.location_id: r.cost for r in out.groupBy("location_id")
+                    .agg(F.sum("labor_cost").alias("cost")).collect() if r.cost != 0 or r.location_id in cost}
+        assert got_cost == cost
+        closed = checks.check_versions(spark, root).filter(
+            (F.col("status") == "Closed") & ~F.coalesce(F.col("is_training"), F.lit(False)))
+        sales = {(r.location_id, r.fiscal_date): r.net for r in closed.groupBy("location_id", "fiscal_date")
+                 .agg(F.sum(F.col("gross") - F.col("discount")).alias("net")).collect()}
+        got_sales = {(r.location_id, r.fiscal_date): r.net_sales for r in out.filter("checks > 0").collect()}
+        assert got_sales == sales
+        pct = out.filter("net_sales > 0").select(
+            (F.abs(F.col("labor_pct") - F.col("labor_cost") * 100 / F.col("net_sales")) <= 0.005).alias("ok"))
+        assert pct.filter(~F.col("ok")).count() == 0
