@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum.operators.incremental import append_batch, current_rows, high_water_mark
+from possum.operators.ranks import exact_percentile
 from possum.sources.changelog import ChangeLog
 from possum.sources.sinks import new_run_dir
 
@@ -29,8 +30,7 @@ def check_incremental_load(spark: SparkSession, root: str, cutoff=None,
     rows = log.read("check_changes", deletes="keep").withColumnRenamed("id", "check_id")
     if cutoff is None:
         stored = log.raw("check_changes")
-        micros = stored.agg(F.percentile(F.unix_micros(F.col("load_timestamp").cast("timestamp")),
-                                       F.lit(0.5))).first()[0]
+        micros = exact_percentile(stored, F.unix_micros(F.col("load_timestamp").cast("timestamp")), 0.5)
         # The median may fall between two microseconds; the ceiling keeps
         # "load_timestamp < median" exact on microsecond timestamps.
         cutoff = spark.range(1).select(
