@@ -125,3 +125,27 @@ def test_labor_vs_sales_adds_up_to_its_parts(spark, data_root):
         pct = out.filter("net_sales > 0").select(
             (F.abs(F.col("labor_pct") - F.col("labor_cost") * 100 / F.col("net_sales")) <= 0.005).alias("ok"))
         assert pct.filter(~F.col("ok")).count() == 0
+
+
+def test_error_digest_keeps_count_and_first_five_messages(spark):
+    import datetime as dt
+    from possum.plans.operations import digest
+    base = dt.datetime(2026, 3, 1, 6, 0)
+    # Made-up findings log: one busy task, one quiet task, one already notified row,
+    # a long message that is shortened and rows tied on their log time.
+    rows = [("tax", str(100 - i), "d" * (900 if i == 3 else 5), base + dt.timedelta(minutes=i % 4), False)
+            for i in range(12)]
+    rows += [("scd2", "7", "x", base, False), ("scd2", "8", "y", base, True)]
+    log = spark.createDataFrame(rows, "check_name string, subject string, details string, "
+                                      "logged_at timestamp, notified boolean").repartition(3)
+    summary, marked = digest(log)
+    got = {r.task: (r.errors, list(r.messages)) for r in summary.collect()}
+
+    def short(m):
+        return m[:200] + " ... " + m[-300:] if len(m) > 800 else m
+    expected = {}
+    for task in ("tax", "scd2"):
+        todo = sorted((r[3], r[1], short(r[1] + " " + r[2])) for r in rows if r[0] == task and not r[4])
+        expected[task] = (len(todo), [m for _, _, m in todo[:5]])
+    assert got == expected
+    assert marked.filter(~F.col("notified")).count() == 0
