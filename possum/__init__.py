@@ -9,6 +9,6 @@ checks.  Every job is a function that returns a lazy DataFrame so Catalyst can
 prune, push down and plan the whole pipeline at once.
 """
 
-from possum.session import build_session, ensure_utc
+from possum.session import build_session, ensure_utc, settings_for_input
 
-__all__ = ["build_session", "ensure_utc"]
+__all__ = ["build_session", "ensure_utc", "settings_for_input"]

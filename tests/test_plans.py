@@ -28,3 +28,10 @@ def test_single_fact_scan_is_pruned(spark, small):
         assert "items" not in line.split("ReadSchema")[-1]
         assert "activities" not in line.split("ReadSchema")[-1]
 
+
+
+def test_session_sizing_grows_with_input_and_is_bounded():
+    from possum.session import settings_for_input
+    assert settings_for_input(10 << 20)["spark.sql.shuffle.partitions"] == "200"
+    assert settings_for_input(100 << 40)["spark.sql.shuffle.partitions"] == "100000"
+    assert settings_for_input(500 << 30)["spark.sql.shuffle.partitions"] == "500"
