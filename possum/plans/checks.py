@@ -98,7 +98,16 @@ class CheckDocument:
         by check id lets every later per-check aggregate, window and join run
         without another shuffle when it is materialized.
         """
-        df = self.rows.select(
+        rows = self.rows
+        materialize = self._should_materialize()
+        if materialize:
+            # Hash the raw rows by check id before parsing: the parse then runs
+            # on every shuffle partition instead of on as many tasks as the
+            # input has splits, and each task already holds exactly one bucket
+            # of the copy written below (the same hash), so the JSON texts are
+            # shuffled once, unparsed, and never again.
+            rows = rows.repartition(self._buckets(), "id")
+        df = rows.select(
             F.col("id").alias("check_id"), *ORDER, *CHECK_COLUMNS,
             J.parse_object("info", J.INFO).alias("info_j"),
             J.parse_object("balance", J.BALANCE).alias("balance_j"),
@@ -107,20 +116,23 @@ class CheckDocument:
             J.parse_array("payments", J.PAYMENTS).alias("payments_j"),
             J.parse_array("activities", J.ACTIVITIES).alias("activities_j"),
             J.parse_array("gift_cards", J.GIFT_CARDS).alias("gift_cards_j"))
-        if self._should_materialize():
+        if materialize:
             df = self._bucketed_copy(df)
         return df
 
+    def _buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _bucketed_copy(self, df: DataFrame) -> DataFrame:
-        """Write the parsed versions once as a table bucketed by check id in
-        the cluster's shared folder and read it back: a bucketed scan is
-        hash-partitioned by check id, so the facts built from it aggregate
-        and join per check without shuffling the document again."""
+        """Write the parsed versions (hash-partitioned by check id) once as a
+        table bucketed by check id in the cluster's shared folder and read it
+        back: a bucketed scan is hash-partitioned by check id, so the facts
+        built from it aggregate and join per check without shuffling the
+        document again."""
         from possum.sources.sinks import new_run_dir
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         path = new_run_dir(self.spark, "check_versions_parsed")
         name = "possum_check_versions_" + path.rsplit("-", 1)[-1]
-        (df.repartition(parts, "check_id").write.bucketBy(parts, "check_id")
+        (df.write.bucketBy(self._buckets(), "check_id")
            .option("path", path).mode("overwrite").saveAsTable(name))
         return self.spark.table(name)
 
