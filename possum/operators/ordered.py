@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 
 def _grouped(df: DataFrame, keys: Sequence[str], coarse: Sequence[str | Column]) -> DataFrame:
-    """df with `_grp` = struct(key..., coarse...) and `_key` = struct(key...).
+    """df with `_grp` = struct(key = struct(key...), coarse values...).
 
     Struct equality matches NULL fields with NULL fields, so NULL keys form
     their own group, and one struct column gives the window, the aggregate
