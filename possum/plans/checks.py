@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from possum.functions.values import (
     NOT_MODIFIED, AMOUNT4, as_bool, as_date, as_long, as_ts, money, try_cast)
 from possum.operators.versioning import latest, version_count
+from possum.plans.scope import in_scope
 from possum.sources import documents as J
 from possum.sources.changelog import VERSION_ORDER, ChangeLog
 
@@ -29,10 +30,6 @@ ORDER = list(VERSION_ORDER)
 SOLD_ITEM = ("Added", "Sent")
 OPEN_ITEM = ("Added", "Sent", "IndefiniteHold")
 
-HEADER_SCHEMA = J._struct(
-    "fiscalDate", "orgId", "shiftId", "revenueCenterId", "revenueCenterName",
-    "tableName", "partySize", "currencyId", J.CORRUPT)
-
 BALANCE_FIELDS = {
     "gross": "gross", "net": "net", "tax": "tax", "inclusive_tax": "inclusiveTax",
     "discount": "discount", "discount_check": "discountCheck",
@@ -68,46 +65,35 @@ class CheckDocument:
     """Versioned facts of the check document under one change-log root."""
 
     def __init__(self, spark: SparkSession, root: str, deletes: str = "ignore",
-                 materialize: bool | None = False):
-        """materialize: write the parsed versions once, bucketed by check id,
-        to the cluster's shared folder and derive every fact from that copy.
-        Jobs that combine several facts pass None, which does so whenever the
-        session names a shared checkpoint folder; single-fact jobs parse
-        inline, reading only the JSON columns they need."""
+                 start=None, end=None, locations=None):
+        """With a range of fiscal dates or a list of locations, only the checks
+        that can be in scope are read: a narrow pass over id, location and
+        header finds them, and the other JSON columns are parsed for them only.
+        Reports still apply their own filters."""
         self.spark = spark
         self.log = ChangeLog(spark, root)
         self.deletes = deletes
-        self.materialize = materialize
+        self.scope = (start, end, locations)
 
     # ---- version rows -------------------------------------------------
     @cached_property
     def rows(self) -> DataFrame:
-        """Usable check change rows; delete rows dropped by default."""
-        return self.log.read("check_changes", deletes=self.deletes)
-
-    def _should_materialize(self) -> bool:
-        if self.materialize is not None:
-            return self.materialize
-        return bool(self.spark.sparkContext.getCheckpointDir())
+        """Usable check change rows in scope; delete rows dropped by default."""
+        rows = self.log.read("check_changes", deletes=self.deletes)
+        start, end, locations = self.scope
+        if start is None and end is None and locations is None:
+            return rows
+        day = as_date(J.parse_object("info", J.INFO)["fiscalDate"])
+        here = F.max(in_scope(F.lit(None), "location_id", locations=locations))
+        checks = rows.groupBy("id").agg(F.max(day).alias("fiscal_date"), here.alias("here"))
+        wanted = checks.filter(F.col("here") & in_scope("fiscal_date", "id", start, end)).select("id")
+        return rows.join(wanted, "id", "left_semi")
 
     @cached_property
     def versions(self) -> DataFrame:
-        """One row per usable check version with every JSON text parsed once.
-
-        Checks are independent of each other, so hash-partitioning this frame
-        by check id lets every later per-check aggregate, window and join run
-        without another shuffle when it is materialized.
-        """
-        rows = self.rows
-        materialize = self._should_materialize()
-        if materialize:
-            # Hash the raw rows by check id before parsing: the parse then runs
-            # on every shuffle partition instead of on as many tasks as the
-            # input has splits, and each task already holds exactly one bucket
-            # of the copy written below (the same hash), so the JSON texts are
-            # shuffled once, unparsed, and never again.
-            rows = rows.repartition(self._buckets(), "id")
-        df = rows.select(
+        """One row per usable check version with its JSON texts parsed; columns
+        that a job doesn't use are neither read nor parsed."""
+        return self.rows.select(
             F.col("id").alias("check_id"), *ORDER, *CHECK_COLUMNS,
             J.parse_object("info", J.INFO).alias("info_j"),
             J.parse_object("balance", J.BALANCE).alias("balance_j"),
@@ -116,25 +102,6 @@ class CheckDocument:
             J.parse_array("payments", J.PAYMENTS).alias("payments_j"),
             J.parse_array("activities", J.ACTIVITIES).alias("activities_j"),
             J.parse_array("gift_cards", J.GIFT_CARDS).alias("gift_cards_j"))
-        if materialize:
-            df = self._bucketed_copy(df)
-        return df
-
-    def _buckets(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def _bucketed_copy(self, df: DataFrame) -> DataFrame:
-        """Write the parsed versions (hash-partitioned by check id) once as a
-        table bucketed by check id in the cluster's shared folder and read it
-        back: a bucketed scan is hash-partitioned by check id, so the facts
-        built from it aggregate and join per check without shuffling the
-        document again."""
-        from possum.sources.sinks import new_run_dir
-        path = new_run_dir(self.spark, "check_versions_parsed")
-        name = "possum_check_versions_" + path.rsplit("-", 1)[-1]
-        (df.write.bucketBy(self._buckets(), "check_id")
-           .option("path", path).mode("overwrite").saveAsTable(name))
-        return self.spark.table(name)
 
     def _base(self, *cols) -> DataFrame:
         return self.versions.select("check_id", *ORDER, *cols)

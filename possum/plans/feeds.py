@@ -60,7 +60,7 @@ def feed_check_details_rows(doc: CheckDocument, dims: Dimensions, start=None, en
 
 def feed_check_details(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Item lines of closed checks, whatever the item status, with server and job."""
-    return feed_check_details_rows(CheckDocument(spark, root, materialize=None), Dimensions(spark, root),
+    return feed_check_details_rows(CheckDocument(spark, root), Dimensions(spark, root),
                                    start, end, locations)
 
 
@@ -90,7 +90,7 @@ def feed_check_transfers_rows(doc: CheckDocument, start=None, end=None, location
 
 def feed_check_transfers(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Checks moved between revenue centers, from the check's version history."""
-    return feed_check_transfers_rows(CheckDocument(spark, root, materialize=None), start, end, locations)
+    return feed_check_transfers_rows(CheckDocument(spark, root), start, end, locations)
 
 
 def feed_menu_items_rows(doc: CheckDocument, dims: Dimensions, start=None, end=None,
@@ -113,7 +113,7 @@ def feed_menu_items_rows(doc: CheckDocument, dims: Dimensions, start=None, end=N
 
 def feed_menu_items(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Distinct menu items sold on closed checks, with major and minor category."""
-    return feed_menu_items_rows(CheckDocument(spark, root, materialize=None), Dimensions(spark, root),
+    return feed_menu_items_rows(CheckDocument(spark, root), Dimensions(spark, root),
                                 start, end, locations)
 
 
@@ -137,7 +137,7 @@ def feed_dayparts_rows(doc: CheckDocument, dims: Dimensions, start=None, end=Non
 
 def feed_dayparts(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Daypart start times per revenue center, one row per closed check."""
-    return feed_dayparts_rows(CheckDocument(spark, root, materialize=None), Dimensions(spark, root), start, end, locations)
+    return feed_dayparts_rows(CheckDocument(spark, root), Dimensions(spark, root), start, end, locations)
 
 
 # ---- accounting-ledger feed -------------------------------------------------------
@@ -145,7 +145,7 @@ def feed_dayparts(spark: SparkSession, root: str, start=None, end=None, location
 def ledger_sales(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Sold items of fully paid checks, numbered within the check; gross and
     tax net of inclusive tax."""
-    doc = CheckDocument(spark, root, materialize=None)
+    doc = CheckDocument(spark, root)
     i = sold_items(doc, start, end, locations).filter(F.col("check_unpaid") == 0)
     w = Window.partitionBy("check_id").orderBy("item_id")
     inc = F.coalesce("inclusive_tax", F.lit(0))
@@ -157,14 +157,14 @@ def ledger_sales(spark: SparkSession, root: str, start=None, end=None, locations
 
 def ledger_payments(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Successful payments with base amount (pre-tip) and tip."""
-    t = tender_detail_rows(CheckDocument(spark, root, materialize=None), start, end, locations)
+    t = tender_detail_rows(CheckDocument(spark, root), start, end, locations)
     return t.select("check_id", "payment_id", "location_id", "fiscal_date", "payment_method_id",
                     F.col("pre_tip").alias("base_amount"), "tip")
 
 
 def ledger_discounts(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Check-level discounts on closed checks as comps; promo amount zero."""
-    doc = CheckDocument(spark, root, materialize=None)
+    doc = CheckDocument(spark, root)
     c = closed_checks(doc, start, end, locations).select("check_id", "location_id", "fiscal_date")
     d = doc.check_discounts.filter(F.col("status") != "Disabled").join(c, "check_id")
     return d.select("check_id", "discount_id", "location_id", "fiscal_date",
@@ -175,7 +175,7 @@ def ledger_discounts(spark: SparkSession, root: str, start=None, end=None, locat
 
 def ledger_surcharges(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Every current check surcharge with its amount, keyed 'number.check_id'."""
-    doc = CheckDocument(spark, root, materialize=None)
+    doc = CheckDocument(spark, root)
     c = doc.checks.filter(in_scope("fiscal_date", "location_id", start, end, locations)).select(
         "check_id", "number")
     s = doc.surcharges.join(c, "check_id")
@@ -186,7 +186,7 @@ def ledger_surcharges(spark: SparkSession, root: str, start=None, end=None, loca
 
 def ledger_taxes(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Positive item and fee taxes with their rate id."""
-    t = tax_detail_rows(CheckDocument(spark, root, materialize=None), start, end, locations).filter(F.col("tax") > 0)
+    t = tax_detail_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations).filter(F.col("tax") > 0)
     return t.select("source", "check_id", "line_id", "tax_index", "location_id", "fiscal_date",
                     "tax_rate_id", "is_included", "tax")
 
@@ -198,7 +198,7 @@ def _scoped_checks(doc, start, end, locations):
 
 def ledger_tax_rates(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Distinct tax rates used on checks in scope, plus the unknown member."""
-    doc = CheckDocument(spark, root, materialize=None)
+    doc = CheckDocument(spark, root)
     c = _scoped_checks(doc, start, end, locations)
     cols = ["tax_rate_id", "tax_rate_name", "percent", "check_id"]
     t = doc.item_taxes.select(*cols).unionByName(doc.fee_taxes.select(*cols)).join(c, "check_id")
@@ -211,7 +211,7 @@ def ledger_tax_rates(spark: SparkSession, root: str, start=None, end=None, locat
 
 def ledger_tenders(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Distinct payment methods used on checks in scope, plus the unknown member."""
-    doc = CheckDocument(spark, root, materialize=None)
+    doc = CheckDocument(spark, root)
     c = _scoped_checks(doc, start, end, locations)
     p = doc.payments.join(c, "check_id").groupBy("payment_method_id", "payment_type").count()
     w = Window.partitionBy("payment_method_id").orderBy(F.col("count").desc(), F.col("payment_type").asc())
@@ -302,7 +302,7 @@ def share_checks_rows(doc, dims, start=None, end=None, locations=None) -> DataFr
 
 def share_checks(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Closed checks with organization, server, totals, tips and gratuities."""
-    return share_checks_rows(CheckDocument(spark, root, materialize=None), Dimensions(spark, root), start, end, locations)
+    return share_checks_rows(CheckDocument(spark, root), Dimensions(spark, root), start, end, locations)
 
 
 def share_items(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
@@ -323,7 +323,7 @@ def share_items(spark: SparkSession, root: str, start=None, end=None, locations=
 def share_modifiers(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Modifier sales with the parent item and organization."""
     dims = Dimensions(spark, root)
-    m = modifier_sales_rows(CheckDocument(spark, root, materialize=None), start, end, locations)
+    m = modifier_sales_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
     m = m.join(_org_of(dims), "location_id", "left")
     return m.select("check_id", "item_id", "modifier_index", "organization_id", "location_id",
                     "fiscal_date", F.col("menu_item_id").alias("parent_menu_item_id"),
@@ -343,7 +343,7 @@ def share_discounts(spark: SparkSession, root: str, start=None, end=None, locati
 def share_fees(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Non-gratuity fees with organization."""
     dims = Dimensions(spark, root)
-    f = fee_detail_rows(CheckDocument(spark, root, materialize=None), start, end, locations).join(
+    f = fee_detail_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations).join(
         _org_of(dims), "location_id", "left")
     return f.select("check_id", "surcharge_line_id", "organization_id", "location_id",
                     "fiscal_date", "surcharge_id", "applied_value")
@@ -369,7 +369,7 @@ def share_gratuities_rows(doc: CheckDocument, start=None, end=None, locations=No
 
 def share_gratuities(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Enabled gratuities taken from the closed check's own current version."""
-    return share_gratuities_rows(CheckDocument(spark, root, materialize=None), start, end, locations)
+    return share_gratuities_rows(CheckDocument(spark, root), start, end, locations)
 
 
 def share_payments_rows(doc, dims, start=None, end=None, locations=None) -> DataFrame:
@@ -382,13 +382,13 @@ def share_payments_rows(doc, dims, start=None, end=None, locations=None) -> Data
 
 def share_payments(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Successful payments with tender type, name and amount."""
-    return share_payments_rows(CheckDocument(spark, root, materialize=None), Dimensions(spark, root), start, end, locations)
+    return share_payments_rows(CheckDocument(spark, root), Dimensions(spark, root), start, end, locations)
 
 
 def share_voids(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Void events with organization."""
     dims = Dimensions(spark, root)
-    v = void_detail_rows(CheckDocument(spark, root, materialize=None), start, end, locations).join(
+    v = void_detail_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations).join(
         _org_of(dims), "location_id", "left")
     return v.select("check_id", "activity_index", "organization_id", "location_id", "fiscal_date",
                     "level", "item_id", "voided_by", "reason",
@@ -396,7 +396,7 @@ def share_voids(spark: SparkSession, root: str, start=None, end=None, locations=
 
 
 def share_item_sales_rows(spark, root, start=None, end=None, locations=None, doc=None, dims=None) -> DataFrame:
-    doc = doc or CheckDocument(spark, root, materialize=None)
+    doc = doc or CheckDocument(spark, root)
     dims = dims or Dimensions(spark, root)
     i = sold_items(doc, start, end, locations).join(
         dims.menu_items.select("menu_item_id", "report_category_id"), "menu_item_id", "left")

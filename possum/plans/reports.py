@@ -65,7 +65,7 @@ def _item_fees(doc: CheckDocument) -> DataFrame:
 def product_mix_rows(spark: SparkSession, root: str, start=None, end=None,
                      locations=None, doc: CheckDocument | None = None,
                      dims: Dimensions | None = None) -> DataFrame:
-    doc = doc or CheckDocument(spark, root, materialize=None)
+    doc = doc or CheckDocument(spark, root, start=start, end=end, locations=locations)
     dims = dims or Dimensions(spark, root)
     items = sold_items(doc, start, end, locations)
     menu = dims.menu_items.select("menu_item_id", "menu_name", "report_category_name",
@@ -106,7 +106,7 @@ def modifier_sales_rows(doc: CheckDocument, start=None, end=None, locations=None
 
 def modifier_sales(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Modifier report: one row per modifier of a sold item; sales = quantity x price."""
-    return modifier_sales_rows(CheckDocument(spark, root, materialize=None), start, end, locations)
+    return modifier_sales_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
 
 
 def tax_detail_rows(doc: CheckDocument, start=None, end=None, locations=None) -> DataFrame:
@@ -140,12 +140,12 @@ def tax_detail_rows(doc: CheckDocument, start=None, end=None, locations=None) ->
 def tax_detail(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Tax report: taxes of sold items plus fee taxes of closed checks; item
     gross and applied amount appear on tax index 0 only, so they sum once."""
-    return tax_detail_rows(CheckDocument(spark, root, materialize=None), start, end, locations).drop("check_unpaid")
+    return tax_detail_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations).drop("check_unpaid")
 
 
 def discount_detail_rows(spark, root, start=None, end=None, locations=None,
                          doc: CheckDocument | None = None, dims: Dimensions | None = None) -> DataFrame:
-    doc = doc or CheckDocument(spark, root, materialize=None)
+    doc = doc or CheckDocument(spark, root, start=start, end=end, locations=locations)
     dims = dims or Dimensions(spark, root)
     items = sold_items(doc, start, end, locations).select(
         "check_id", "item_id", "location_id", "fiscal_date")
@@ -190,7 +190,7 @@ def fee_detail_rows(doc: CheckDocument, start=None, end=None, locations=None) ->
 
 def fee_detail(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Fee report: surcharges on closed checks that are neither gratuities nor disabled."""
-    return fee_detail_rows(CheckDocument(spark, root, materialize=None), start, end, locations)
+    return fee_detail_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
 
 
 def tender_detail_rows(doc: CheckDocument, start=None, end=None, locations=None) -> DataFrame:
@@ -206,7 +206,7 @@ def tender_detail_rows(doc: CheckDocument, start=None, end=None, locations=None)
 
 def tender_detail(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Tender report: successful payments, scoped by the payment's fiscal date."""
-    return tender_detail_rows(CheckDocument(spark, root, materialize=None), start, end, locations)
+    return tender_detail_rows(CheckDocument(spark, root), start, end, locations)
 
 
 def refund_detail_rows(doc: CheckDocument, start=None, end=None, locations=None) -> DataFrame:
@@ -223,7 +223,7 @@ def refund_detail_rows(doc: CheckDocument, start=None, end=None, locations=None)
 
 def refund_detail(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Refund report: refunds of successful payments on closed checks."""
-    return refund_detail_rows(CheckDocument(spark, root, materialize=None), start, end, locations)
+    return refund_detail_rows(CheckDocument(spark, root), start, end, locations)
 
 
 def item_void_value(doc: CheckDocument) -> DataFrame:
@@ -257,13 +257,13 @@ def void_detail_rows(doc: CheckDocument, start=None, end=None, locations=None) -
 def void_detail(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Void report: one row per void event with voider, approver, reason,
     minutes since opening and voided amount."""
-    return void_detail_rows(CheckDocument(spark, root, materialize=None), start, end, locations)
+    return void_detail_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
 
 
 def tips_and_gratuities(spark: SparkSession, root: str, start=None, end=None,
                         locations=None) -> DataFrame:
     """Tip and gratuity per closed check closed strictly inside (start, end)."""
-    doc = CheckDocument(spark, root, materialize=None)
+    doc = CheckDocument(spark, root)
     c = doc.checks.filter((F.col("status") == "Closed") & not_training())
     if start is not None:
         c = c.filter(F.col("closed_at") > F.lit(start).cast("timestamp"))
@@ -395,7 +395,7 @@ def gift_card_liability(spark: SparkSession, root: str, start=None, end=None,
 def gift_card_movements(spark: SparkSession, root: str, start=None, end=None,
                         locations=None) -> DataFrame:
     """Reload and redemption amounts per gift-card transaction on closed checks."""
-    doc = CheckDocument(spark, root, materialize=None)
+    doc = CheckDocument(spark, root)
     checks = closed_checks(doc, start, end, locations).select(
         F.col("check_id").alias("pos_check_id"), "location_id", "fiscal_date")
     t = gift_card_transactions_current(doc.log).drop("location_id").join(checks, "pos_check_id")
