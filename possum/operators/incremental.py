@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,15 +29,17 @@ from possum.sources.changelog import VERSION_ORDER
 VERSION_ID = ["sequence_number", "src_version", "filename", "last_commit_timestamp"]
 
 
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def committed_marks(spark: SparkSession, table: str) -> DataFrame | None:
-    return _read(spark, f"{table}/marks")
+    return read_if_there(spark, f"{table}/marks")
 
 
 def high_water_mark(spark: SparkSession, table: str) -> int:
@@ -56,7 +59,7 @@ def current_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFr
     """Loaded rows of committed batches that no later batch closed."""
     marks = committed_marks(spark, table)
     rows = spark.read.parquet(f"{table}/rows").join(marks.select("batch"), "batch", "left_semi")
-    closures = _read(spark, f"{table}/closures")
+    closures = read_if_there(spark, f"{table}/closures")
     if closures is not None:
         closures = closures.join(marks.select("batch"), "batch", "left_semi")
         rows = rows.join(closures.select(*keys, *VERSION_ID), [*keys, *VERSION_ID], "left_anti")

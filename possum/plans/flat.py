@@ -77,7 +77,7 @@ def shift_break_versions(spark: SparkSession, root: str) -> DataFrame:
 # ---- card and gift-card transactions --------------------------------------------
 
 def _batch_date(col: str):
-    return F.to_date(F.concat(F.lit("20"), F.substring(F.col(col), 1, 6)), "yyyyMMdd")
+    return F.try_to_timestamp(F.concat(F.lit("20"), F.substring(F.col(col), 1, 6)), F.lit("yyyyMMdd")).cast("date")
 
 
 def card_transactions_current(log: ChangeLog) -> DataFrame:

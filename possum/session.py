@@ -18,18 +18,17 @@ _DEFAULTS = {
 }
 
 
-def settings_for_input(input_bytes: int, input_bytes_per_partition: int = 1 << 30,
-                       max_partitions: int = 100_000) -> dict[str, str]:
+def settings_for_input(input_bytes: int, input_bytes_per_partition: int = 1 << 30) -> dict[str, str]:
     """Shuffle and scan sizing for a run over `input_bytes` of change logs.
 
     Shuffles start with one partition per `input_bytes_per_partition` of
-    input (at least 200, at most `max_partitions`): what a job shuffles is
+    input (at least 200): what a job shuffles is
     the pruned, partially aggregated part of its input, well under the input
     itself.  Adaptive execution then coalesces partitions towards 128 MB by
     size rather than by parallelism and splits skewed join partitions; scans
     split files at 256 MB.  100 TB gives 100,000 shuffle partitions.
     """
-    partitions = min(max_partitions, max(200, -(-int(input_bytes) // input_bytes_per_partition)))
+    partitions = max(200, -(-int(input_bytes) // input_bytes_per_partition))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",

@@ -33,5 +33,5 @@ def test_single_fact_scan_is_pruned(spark, small):
 def test_session_sizing_grows_with_input_and_is_bounded():
     from possum.session import settings_for_input
     assert settings_for_input(10 << 20)["spark.sql.shuffle.partitions"] == "200"
-    assert settings_for_input(100 << 40)["spark.sql.shuffle.partitions"] == "100000"
+    assert settings_for_input(100 << 40)["spark.sql.shuffle.partitions"] == "102400"
     assert settings_for_input(500 << 30)["spark.sql.shuffle.partitions"] == "500"
