@@ -77,8 +77,24 @@ _COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
         ("created_at", TS), ("updated_at", TS)],
 }
 
+# The logs that the warehouse is built from and the duplicate checks cover.
 TABLES = tuple(_COLUMNS)
 
+_COLUMNS |= {
+    "cash_bank_changes": [
+        ("id", L), ("shift_id", L), ("status", S), ("open_amount", L), ("close_amount", L),
+        ("expected_amount", L), ("created_at", TS), ("updated_at", TS)],
+    "cash_bank_event_changes": [
+        ("id", L), ("cash_bank_id", L), ("employee_id", L), ("event_type", S), ("notes", S),
+        ("amount", L), ("created_at", TS)],
+    "daypart_schedule_changes": [
+        ("id", L), ("daypart_id", L), ("daypart_name", S), ("location_id", L), ("day_of_week", I),
+        ("start_time", L), ("created_at", TS), ("updated_at", TS)],
+    "payment_method_changes": [
+        ("id", L), ("organization_id", L), ("name", S), ("type", S), ("fields", S),
+        ("is_enabled", B), ("created_at", TS), ("updated_at", TS)],
+}
+
 
 def schema_of(table: str) -> T.StructType:
     """Declared schema of a landing table: its columns plus the CDC envelope."""

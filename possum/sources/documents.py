@@ -83,6 +83,8 @@ GIFT_CARD = _struct("id", "account", "merchantId", "isReload", "status", "status
                     "statusReasonId", "authGuid", "amount")
 GIFT_CARDS = _array(GIFT_CARD)
 
+METHOD_SETTINGS = _struct("merchantId", CORRUPT)
+
 # Card-processor response: an envelope whose `body` is JSON text again.
 RESPONSE_ENVELOPE = _struct("status", "body", CORRUPT)
 RESPONSE_BODY = _struct("ResponseCode", "AuthCode", "EntryMode", "CardType",
