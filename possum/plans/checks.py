@@ -25,6 +25,7 @@ from possum.operators.versioning import latest, version_count
 from possum.plans.scope import in_scope
 from possum.sources import documents as J
 from possum.sources.changelog import VERSION_ORDER, ChangeLog
+from possum.sources.sinks import new_run_dir
 
 ORDER = list(VERSION_ORDER)
 SOLD_ITEM = ("Added", "Sent")
@@ -418,13 +419,17 @@ class CheckDocument:
 
 # ---- contract projections -----------------------------------------------------
 
-def check_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Current image per check: header keys, balance amounts and fiscal date."""
+def check_versions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Current image per check: header keys, balance amounts and fiscal date.  Writes the
+    versioned checks table and returns its rows."""
     c = CheckDocument(spark, root).checks
-    return c.select("check_id", "location_id", "status", "employee_id", "order_type_id",
+    rows = c.select("check_id", "location_id", "status", "employee_id", "order_type_id",
                     "is_training", "revenue_center_id", "party_size", "fiscal_date",
                     "gross", "net", "tax", "discount", "tip", "total", "paid", "unpaid",
                     F.col("versions").cast("bigint"))
+    out = out_dir or new_run_dir(spark, "check_versions")
+    rows.write.parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 def item_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from possum.plans.reports import (
 from possum.plans.scope import as_date, in_scope, parse_locations
 from possum.sources import documents as J
 from possum.sources.changelog import ChangeLog
+from possum.sources.sinks import new_run_dir, write_csv
 from possum.functions.values import as_bool, as_long, money, try_cast
 
 
@@ -173,9 +174,7 @@ def ledger_discounts(spark: SparkSession, root: str, start=None, end=None, locat
                     F.lit(0).cast(MONEY).alias("promo_amount"))
 
 
-def ledger_surcharges(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
-    """Every current check surcharge with its amount, keyed 'number.check_id'."""
-    doc = CheckDocument(spark, root)
+def ledger_surcharges_rows(doc: CheckDocument, start=None, end=None, locations=None) -> DataFrame:
     c = doc.checks.filter(in_scope("fiscal_date", "location_id", start, end, locations)).select(
         "check_id", "number")
     s = doc.surcharges.join(c, "check_id")
@@ -184,6 +183,16 @@ def ledger_surcharges(spark: SparkSession, root: str, start=None, end=None, loca
                     F.coalesce("applied_value", F.lit(0).cast(MONEY)).alias("amount"), "surcharge_id")
 
 
+def ledger_surcharges(spark: SparkSession, root: str, start=None, end=None, locations=None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Every current check surcharge with its amount, keyed 'number.check_id'.  Writes the
+    feed as CSV files with headers and returns the written rows."""
+    rows = ledger_surcharges_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
+    out = out_dir or new_run_dir(spark, "ledger_surcharges")
+    write_csv(rows, out)
+    return spark.read.schema(rows.schema).option("header", True).csv(out)
+
+
 def ledger_taxes(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Positive item and fee taxes with their rate id."""
     t = tax_detail_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations).filter(F.col("tax") > 0)
@@ -236,9 +245,12 @@ def ledger_menu_items_rows(dims: Dimensions, with_report_category: bool) -> Data
     return m.select(*cols).distinct()
 
 
-def ledger_menu_items(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct menu items with their COGS category, commas made apostrophes."""
-    return ledger_menu_items_rows(Dimensions(spark, root), False)
+def ledger_menu_items(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct menu items with their COGS category, commas made apostrophes.  Writes the
+    feed as CSV with a header and returns its rows."""
+    rows = ledger_menu_items_rows(Dimensions(spark, root), False)
+    write_csv(rows, out_dir or new_run_dir(spark, "ledger_menu_items"))
+    return rows
 
 
 def poll_menu_items(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ def test_no_cartesian_product_or_python(spark, small, job):
 
 
 def test_single_fact_scan_is_pruned(spark, small):
-    plan = _plan(checks.check_versions(spark, small))
+    plan = _plan(checks.CheckDocument(spark, small).checks)
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
     assert scans, plan
     for line in scans:
