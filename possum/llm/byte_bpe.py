@@ -28,21 +28,22 @@ PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 REMEMBERED = 300_000  # pieces that a task keeps encoded
 
 # best.k holds the merged token above, and the place of the pair in the lower 32 bits.
+# The row that a merge removes hands its right neighbour on, so no step sorts the rows anew.
 ENCODE = """
-WITH RECURSIVE steps(step, piece, place, token, before, right_token) AS (
-  SELECT 0, piece, place, token, lag(place) OVER w, lead(token) OVER w
+WITH RECURSIVE steps(step, piece, place, token, before, next, right_token) AS (
+  SELECT 0, piece, place, token, lag(place) OVER w, lead(place) OVER w, lead(token) OVER w
   FROM bytes WINDOW w AS (PARTITION BY piece ORDER BY place)
   UNION ALL
   (WITH best AS (
      SELECT piece, min(merged * 4294967296 + place) AS k
      FROM steps JOIN merges ON left_token = token AND merges.right_token = steps.right_token GROUP BY piece),
-   contracted AS (
-     SELECT s.step + 1 AS step, s.piece, s.place, CASE WHEN s.place = k % 4294967296 THEN k // 4294967296 ELSE s.token END AS token
-     FROM steps s JOIN best USING (piece) WHERE s.before IS DISTINCT FROM k % 4294967296)
-   SELECT step, piece, place, token, lag(place) OVER w, lead(token) OVER w
-   FROM contracted WINDOW w AS (PARTITION BY piece ORDER BY place))),
-final AS (SELECT *, max(step) OVER (PARTITION BY piece) AS last FROM steps)
-SELECT piece, list(token ORDER BY place) FROM final WHERE step = last GROUP BY piece
+   removed AS (SELECT piece, place AS gone, right_token AS beyond, next AS following, k % 4294967296 AS here, k // 4294967296 AS merged
+     FROM steps JOIN best USING (piece) WHERE before = k % 4294967296)
+   SELECT step + 1, piece, place, CASE WHEN place = here THEN merged ELSE token END, CASE WHEN before = gone THEN here ELSE before END, CASE WHEN place = here THEN following ELSE next END,
+     CASE WHEN place = here THEN beyond WHEN next = here THEN merged ELSE right_token END
+   FROM steps JOIN removed USING (piece) WHERE place <> gone)),
+final AS (SELECT piece, max(step) AS step FROM steps GROUP BY piece)
+SELECT piece, list(token ORDER BY place) FROM steps JOIN final USING (piece, step) GROUP BY piece
 """
 DECODE = "SELECT text, string_agg(hex(bytes), '' ORDER BY place) FROM ids JOIN tokens USING (token) GROUP BY text"
 
