@@ -26,7 +26,9 @@ from possum.llm.text_arrays import NON_SPACE, chunks, find_words, mix
 U = np.uint64
 # Partitions in a group, how many of them a signature leaves out, and how often the
 # sets without elements in a signature's partitions are dealt out by another hash.
-PARTS, SLACK, DEPTH = 2, 1, 3
+# Two partitions with one left out find the same links, but need more spare groups, up to
+# three times as many signatures.
+PARTS, SLACK, DEPTH = 1, 0, 3
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -148,16 +150,23 @@ def _spanning(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _signed(width: int, percent: int):
+    """Of equal sets in a task only the first gets signatures, as copies would just repeat them."""
     def run(batches):
+        seen = {None}
         for batch in batches:
             keys = batch.column(0)
             for first, texts in chunks(batch.column(1).to_pylist()):
                 sets = shingle_sets(texts, width)
+                ids = [_set_id(x) for x in sets]
+                signed = []
+                for number, elements in zip(ids, sets):
+                    signed.append(None if number in seen else signatures(elements, percent).view(np.int64))
+                    seen.add(number)
                 yield pa.record_batch({
                     "doc_id": keys.slice(first, len(texts)),
                     "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
-                    "set_id": pa.array([_set_id(x) for x in sets], pa.int64()),
-                    "signatures": pa.array([signatures(x, percent).view(np.int64) for x in sets], pa.list_(pa.int64()))})
+                    "set_id": pa.array(ids, pa.int64()),
+                    "signatures": pa.array(signed, pa.list_(pa.int64()))})
     return run
 
 

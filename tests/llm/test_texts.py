@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from possum.llm import byte_bpe, host_rules, jaccard_join, license_scan
 
 
@@ -36,6 +37,13 @@ def test_one_of_each_keeps_texts_without_copies(docs, rows, nothing):
     assert jaccard_join.one_of_each(nothing).count() == 0
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    text = [f"w{i}" for i in range(104)]  # 100 shingles of 5 words; each changed word at the end costs one
+    copies = [text[:-n] + [f"x{n}-{i}" for i in range(n)] if n else text for n in (0, 8, 14)]  # similarities 1, 0.85 and 0.75
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(copies)], "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
 def test_rule_counts(docs, rows, nothing):
     def expected(text):
         t = text or ""
