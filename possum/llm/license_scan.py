@@ -1,10 +1,10 @@
-"""License scans: an exact set-similarity join of license notices with the lines of all texts.
+"""License scans: an exact set-similarity join of license notices with passages of all texts.
 
-A line meets a notice if it holds at least `threshold` of the notice's distinct words.  The
-notices' words are ordered by how many places they have in the corpus.  To miss fewer words
-than allowed, a line must hold one of the notice's rarest few (its prefix), be long enough,
-and have enough words of the notice left behind the first match; only such lines are
-compared.  Notices are few and go to the tasks; texts stay where they are.
+A passage is a run of words a fifth longer than the notice, wherever lines end.  It meets
+the notice if it holds at least `threshold` of the notice's distinct words.  The notices'
+words are ordered by how many places they have in the corpus.  To miss fewer words than
+allowed, a passage must hold one of the notice's rarest few (its prefix); only places near
+those are compared.  Notices are few and go to the tasks; texts stay where they are.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def word_places(texts: DataFrame, known: np.ndarray) -> np.ndarray:
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, threshold: float = 0.9) -> DataFrame:
     """docs: doc_id, text.  Returns for each row doc_id, n_words, n_base (places of phrases),
     first_word and last_word (their smallest and largest start), base_labels, labels (with
-    those of notices) and score (the largest part of a notice in a line; 1 with a phrase).
+    those of notices) and score (the largest part of a notice in a passage; 1 with a phrase).
     A null or empty text has no words and no labels."""
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").alias("text"))
     known = np.unique(np.concatenate([_hashes(p) for p in [*phrases, *notices]]))
@@ -75,7 +75,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     for notice, label in notices.items():
         tokens = np.unique(np.searchsorted(known, _hashes(notice)))
         tokens = tokens[np.lexsort((tokens, counts[tokens]))]
-        plans.append((tokens, math.ceil(threshold * len(tokens)), label))
+        length = len(_hashes(notice))
+        plans.append((tokens, math.ceil(threshold * len(tokens)), length + length // 5, label))
 
     def scan(texts: list[bytes]):
         words = find_words(texts, WORDS)
@@ -88,24 +89,28 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
                 hit = hit[found[hit + k] == token]
             for i in hit[owner[hit] == owner[hit + len(phrase) - 1]]:
                 base[owner[i]].append((int(i - words.offsets[owner[i]]), label))
-        raw = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
         some = np.flatnonzero(found >= 0)
-        # A line is known by its text and the line ends before it.
-        ends = np.flatnonzero(raw == 10)
-        line = np.searchsorted(ends, words.starts) + owner
-        length = np.bincount(line) if len(line) else line
-        for tokens, least, label in plans:
+        for tokens, least, length, label in plans:
             rank = np.full(len(known), len(tokens))
             rank[tokens] = np.arange(len(tokens))
-            r, at = rank[found[some]], line[some]
-            start = np.unique(at[r <= len(tokens) - least])
-            start = start[length[start] >= least]
-            inside = np.flatnonzero((r < len(tokens)) & np.isin(at, start))
-            pairs = np.unique(at[inside] * len(tokens) + r[inside])
-            lines, first, shared = np.unique(pairs // len(tokens), return_index=True, return_counts=True)
-            enough = (len(tokens) - pairs[first] % len(tokens) >= least) & (shared >= least)
-            for l, n in zip(lines[enough], shared[enough]):
-                i = owner[np.searchsorted(line, l)]
+            r = rank[found[some]]
+            rare = some[r <= len(tokens) - least]
+            if not len(rare):
+                continue
+            at, r = some[r < len(tokens)], r[r < len(tokens)]
+            near = np.searchsorted(rare, at + length) > np.searchsorted(rare, at - length, "right")
+            at, r = at[near], r[near]
+            # A word counts for the passages that start after its last place before and hold it.
+            order = np.lexsort((at, r))
+            last = np.full(len(at), -1)
+            again = r[order[1:]] == r[order[:-1]]
+            last[order[1:][again]] = at[order[:-1][again]]
+            begin = np.maximum(np.maximum(last, at - length) + 1, words.offsets[owner[at]])
+            starts = np.concatenate([begin, at + 1])
+            order = np.argsort(starts, kind="stable")
+            starts, shared = starts[order], np.cumsum(np.repeat([1, -1], len(at))[order])
+            full = np.flatnonzero((shared >= least) & np.append(starts[1:] != starts[:-1], True))
+            for i, n in zip(owner[starts[full]], shared[full]):
                 labels[i].add(label)
                 score[i] = max(score[i], n / len(tokens))
         return np.diff(words.offsets), base, labels, score

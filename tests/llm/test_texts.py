@@ -92,6 +92,16 @@ def test_license_notices_and_phrases(spark, nothing):
     found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
     assert [(r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in found] == [
         (1, 1, 1, "mit", "mit"), (1, 1, 1, "apache-2", "apache-2"), (2, 0, 3, "cc-by-nc", "cc-by-nc"), (0, None, None, "", "mit"),
-        (0, None, None, "", ""), (0, None, None, "", ""), (0, None, None, "", "")]
+        (0, None, None, "", ""), (0, None, None, "", ""), (0, None, None, "", "bsd")]
     assert license_scan.scan_licenses(nothing).count() == 0
     assert found[0].score == 1 and found[5].score == 0
+
+
+def test_license_notices_run_across_lines_but_not_texts(spark):
+    mit = "# Permission is hereby granted, free of charge, to any person obtaining\n# a copy of this software"
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General\nPublic License"
+    apart = mit.replace("to any", "to " + "x " * 20 + "any")
+    texts = [mit, gpl, apart, *mit.split("\n"), mit + "\n" + mit]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["mit", "gpl", "", "", "", "mit"]
+    assert found[0].score == found[5].score == 1
