@@ -22,16 +22,27 @@ from possum.llm.text_arrays import _table, chunks, find_words
 WORDS = _table(lambda b: 48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128)
 # Phrases that name a license wherever they stand.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-# Notices and their labels.
+# Notices and their labels: the opening words of a license, and the short forms that refer to
+# it.  A notice of up to 4 words has to stand as it is, as a passage has no words to spare.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "licensed under the mit license": "mit",
+    "mit license": "mit",
     "licensed under the apache license version 2 0": "apache-2",
+    "apache license 2 0": "apache-2",
     "licensed under cc by nc 4 0": "cc-by-nc",
+    "attribution noncommercial": "cc-by-nc",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "bsd license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
     "this program is free software you can redistribute it under the terms of the gnu general public license": "gpl",
+    "gnu general public license": "gpl",
     "this work is licensed under a creative commons attribution license": "cc-by",
+    "cc by 4 0": "cc-by",
+    "commons attribution 4 0": "cc-by",
     "all rights reserved no part of this publication may be reproduced": "all-rights-reserved",
+    "all rights reserved": "all-rights-reserved",
 }
 
 

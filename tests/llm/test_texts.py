@@ -97,6 +97,17 @@ def test_license_notices_and_phrases(spark, nothing):
     assert found[0].score == 1 and found[5].score == 0
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("This work is licensed under the GNU General Public License, version 3.", "gpl"),
+    ("GNU Lesser General Public License", ""),
+    ("(c) someone. All rights reserved.", "all-rights-reserved"),
+    ("BSD 3-Clause", "bsd"),
+    ("CC BY 4.0", "cc-by"),
+    ("Creative Commons Attribution-NonCommercial 4.0", "cc-by-nc")])
+def test_short_license_forms(spark, text, labels):
+    assert license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string")).first().labels == labels
+
+
 def test_license_notices_run_across_lines_but_not_texts(spark):
     mit = "# Permission is hereby granted, free of charge, to any person obtaining\n# a copy of this software"
     gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General\nPublic License"
