@@ -44,15 +44,19 @@ def host_links(pages: DataFrame) -> DataFrame:
     return edges.join(out, "host").select("host", "target", (F.col("n") / F.col("total")).alias("part"))
 
 
-def propagate(seeds: DataFrame, edges: DataFrame, rounds: int = 8, follow: float = 0.85) -> DataFrame:
-    """seeds: host, seed.  edges: host, target, part.  Returns host, rank."""
-    ranks = seeds.select("host", F.col("seed").alias("rank"))
-    for i in range(rounds):
+def propagate(seeds: DataFrame, edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """seeds: host, seed.  edges: host, target, part.  Returns host, rank.
+
+    Ranks start without links and only grow, by a smaller part each round.  They are final
+    once all hosts together gain less than `tolerance`."""
+    own = seeds.select("host", (F.col("seed") * (1 - follow)).alias("rank"))
+    ranks, total = own, None
+    while True:
         moved = ranks.join(edges, "host").select(F.col("target").alias("host"), (F.col("rank") * F.col("part") * follow).alias("rank"))
-        ranks = moved.union(seeds.select("host", F.col("seed") * (1 - follow))).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if i % 4 == 3:
-            ranks = ranks.checkpoint()
-    return ranks
+        ranks = moved.union(own).groupBy("host").agg(F.sum("rank").alias("rank")).checkpoint()
+        before, total = total, ranks.agg(F.sum("rank")).first()[0] or 0.0
+        if before is not None and total - before < tolerance:
+            return ranks
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, limit: float = 0.075) -> DataFrame:

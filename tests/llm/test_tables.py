@@ -33,6 +33,14 @@ def test_rules_and_links(spark):
     assert found[3].trust > 0 and found[5].distrust > 0
 
 
+def test_distrust_fades_along_a_chain(spark):
+    link = '<a href="https://h{}.net/x">'
+    pages = [(0, "http://bad.com/de/", ""), (1, "http://h1.net/", '<a href="http://bad.com/de/">')] + [(i, f"http://h{i}.net/", link.format(i - 1)) for i in range(2, 13)]
+    found = {r.page_id: r for r in link_trust.judge_pages(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert all(abs(found[i].distrust - 0.15 * 0.85 ** i) < 1e-3 for i in range(13))
+    assert [i for i in range(13) if found[i].verdict == "block"] == [0, 1, 2, 3, 4]
+
+
 def test_nearest_vectors(spark):
     x = np.random.default_rng(1).normal(size=(400, 8))
     x[50:70] = x[50]
