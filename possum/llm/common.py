@@ -25,12 +25,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return checkpoint_root(spark)
 
 
+# Lets Spark delete the shuffle files of a query when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written once to the shared folder and read back: later steps neither
-    recompute it nor depend on the executors that made it."""
+    recompute it nor depend on the executors that made it, and its shuffle files are gone."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from possum.llm.common import table
+from possum.llm.common import stored, table
 from possum.llm.text_arrays import mix
 
 U = np.uint64
@@ -135,7 +135,8 @@ def _decoded(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _judged(batches):
-    """Of rows in order of core, hull and owner, those that are repeats, and those to look at again.
+    """Of rows in order of core, hull and owner, those that are repeats, with
+    the complement of their place, and those to look at again.
 
     Neighbours beyond a batch aren't seen.  They matter to the first and last core only, which are
     looked at again unless the batch itself shows them to be repeats.
@@ -151,8 +152,9 @@ def _judged(batches):
         several = (np.add.reduceat(new_hull.astype(np.int64), cores) > 1) & (np.minimum.reduceat(doc, cores) < np.maximum.reduceat(doc, cores))
         several[[0, -1]] = True
         keep = pa.array(np.flatnonzero(repeated | several[np.cumsum(new_core) - 1]))
+        place = batch.column(4).to_numpy()
         yield pa.record_batch({"owner": batch.column(2).take(keep), "text_key": batch.column(3).take(keep),
-                               "place": batch.column(4).take(keep), "repeated": pa.array(repeated).take(keep)})
+                               "place": pa.array(np.where(repeated, ~place, place)).take(keep)})
 
 
 def _removed(length: int) -> Callable:
@@ -194,11 +196,13 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     size = length - min(ANCHOR, length) + 1
     while size > 1:
         order = ["core", "hull", "owner"]
-        judged = (rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_judged, "owner bigint, text_key bigint, place bigint, repeated boolean")
-                  .groupBy(key).agg(F.collect_list(F.expr("if(repeated, place, null)")).alias("repeats"), F.collect_list(F.expr("if(repeated, null, place)")).alias("places")))
-        repeats.append(judged.select(*key, F.col("repeats").alias("places")))
-        size = -(-size // 3) if size > 12 else 1
-        rows = texts.join(judged.drop("repeats"), key).where("size(places) > 0").mapInArrow(_next_names(length, size), NAMED)
+        judged = (rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_judged, "owner bigint, text_key bigint, place bigint")
+                  .groupBy(key).agg(F.collect_list("place").alias("places")))
+        if not repeats:  # the largest round by far, whose shuffle files can go now
+            judged = stored(judged, "ranges")
+        repeats.append(judged.withColumn("places", F.expr("transform(filter(places, p -> p < 0), p -> ~p)")))
+        size = max(1, size // 3)
+        rows = texts.join(judged, key).withColumn("places", F.expr("filter(places, p -> p >= 0)")).where("size(places) > 0").mapInArrow(_next_names(length, size), NAMED)
     first = rows.groupBy("core", "hull").agg(F.min("owner").alias("first"))
     repeats.append(rows.join(first, ["core", "hull"]).where("owner > first").groupBy(key).agg(F.collect_list("place").alias("places")))
     every = reduce(DataFrame.unionByName, repeats).where("size(places) > 0").groupBy(key).agg(F.flatten(F.collect_list("places")).alias("places"))
