@@ -24,6 +24,7 @@ from possum.llm.graphs import connected_components
 from possum.llm.text_arrays import NON_SPACE, chunks, find_words, mix
 
 U = np.uint64
+CELLS = 64
 # Partitions in a group, how many of them a signature leaves out, and how often the
 # sets without elements in a signature's partitions are dealt out by another hash.
 # Two partitions with one left out find the same links, but need more spare groups, up to
@@ -45,7 +46,7 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
         elif b > a:
             short = U(0)
             for h in hashes[a:b]:
-                short = mix(np.array([short + h + U(77)], U))[0]
+                short = mix(np.array([short], U) + h + U(77))[0]
             out.append(np.array([short], U))
         else:
             out.append(np.zeros(0, U))
@@ -166,35 +167,73 @@ def _signed(width: int, percent: int):
                     "doc_id": keys.slice(first, len(texts)),
                     "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
                     "set_id": pa.array(ids, pa.int64()),
+                    "counts": pa.array([_counts(x) for x in sets], pa.binary()),
                     "signatures": pa.array(signed, pa.list_(pa.int64()))})
     return run
 
 
+def _counts(elements: np.ndarray) -> bytes:
+    """How many elements fall into each of 64 cells, 255 at most.  Each element that two sets
+    don't share moves one count by one, so their counts differ by no more than the sets."""
+    return np.minimum(np.bincount((elements >> U(58)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
+
+
+def _close(percent: int):
+    """Links between sets that may be similar by their sizes and counts, as far as they connect anew."""
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("n_shingles", "ascending"), ("set_id", "ascending")])
+        ids, sizes, parts = (group[c].to_numpy() for c in ("set_id", "n_shingles", "part"))
+        counts = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+        ends, both, links = np.searchsorted(sizes, sizes * 100 // percent, side="right"), parts.min() != parts.max(), []
+        for i, end in enumerate(ends):
+            # Sets of a and b elements that share enough differ in (a + b) (100 - p) / (100 + p) at most.
+            apart = np.abs(counts[i + 1:end] - counts[i]).sum(axis=1)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[i + 1:end] + sizes[i])
+            if both:
+                near &= parts[i + 1:end] != parts[i]
+            links += [(int(ids[i]), int(ids[j])) for j in np.flatnonzero(near) + i + 1]
+        links = _spanning(links)
+        return pa.table({"u": pa.array([a for a, _ in links], pa.int64()), "v": pa.array([b for _, b in links], pa.int64())})
+    return run
+
+
 def _set_id(elements: np.ndarray) -> int | None:
     return int(mix(mix(elements).sum(keepdims=True) + U(len(elements))).view(np.int64)[0]) if len(elements) else None
 
 
-def _shingled(width: int):
-    def run(batches):
-        for batch in batches:
-            for first, texts in chunks(batch.column("text").to_pylist()):
-                sets = shingle_sets(texts, width)
-                yield pa.record_batch({
-                    "cluster": batch.column("cluster").slice(first, len(texts)),
-                    "blocks": batch.column("blocks").slice(first, len(texts)),
-                    "set_id": pa.array([_set_id(x) for x in sets], pa.int64()),
-                    "elements": pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))})
-    return run
+def _meeting(batches):
+    """Of rows in order of signature and set_id, each set with the one before it that has its signature.
+    What lies beyond a batch isn't seen, so its first and last row come out as well, without a partner."""
+    for batch in batches:
+        if batch.num_rows:
+            signature, number = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            same = np.flatnonzero((signature[1:] == signature[:-1]) & (number[1:] != number[:-1]))
+            pairs = np.unique(np.stack([number[same], number[same + 1]]), axis=1)
+            nobody = pa.nulls(pairs.shape[1], pa.int64())
+            yield pa.record_batch({"signature": pa.concat_arrays([nobody, pa.array(signature[[0, -1]])]), "u": pa.concat_arrays([pa.array(pairs[0]), pa.array(number[[0, -1]])]),
+                                   "v": pa.concat_arrays([pa.array(pairs[1]), pa.nulls(2, pa.int64())])})
+
 
+def _met(signed: DataFrame) -> DataFrame:
+    """signed: signature, set_id.  Returns links u, v that connect all sets with a signature in common."""
+    order = ["signature", "set_id"]
+    found = stored(signed.select(order).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_meeting, "signature bigint, u bigint, v bigint"), "met")
+    ends = found.where("v is null")
+    return found.where("v is not null").select("u", "v").union(ends.join(ends.groupBy("signature").agg(F.min("u").alias("hub")), "signature").select("u", "hub"))
 
-def _verified(percent: int):
+
+def _verified(width: int, percent: int):
     def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("part", "ascending"), ("set_id", "ascending")])
-        ids, parts = group["set_id"].to_numpy(), group["part"].to_numpy()
-        # Repeated documents give the same set again.
-        first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-        column = group["elements"].combine_chunks()
-        sets = [column[int(i)].values.to_numpy(zero_copy_only=False).view(U) for i in first]
+        group = group.select(["part", "set_id", "text"]).sort_by([("part", "ascending"), ("set_id", "ascending")])
+        ids, parts, sets, first = group["set_id"].to_numpy(), group["part"].to_numpy(), [], []
+        for at, texts in chunks(group["text"].to_pylist()):
+            for i, elements in enumerate(shingle_sets(texts, width), at):
+                # Repeated documents give the same set again, or another one with a part of its own.
+                if _set_id(elements) == ids[i] and not (first and ids[first[-1]] == ids[i]):
+                    first.append(i)
+                    sets.append(elements)
+        if not first:
+            return pa.table({"u": pa.array([], pa.int64()), "v": pa.array([], pa.int64())})
         # A group of two blocks compares one with the other; each block alone is a group too.
         rows = range(int((parts[first] == parts[0]).sum()) if parts[0] != parts[-1] else len(first))
         links = _spanning(_links(ids[first], sets, rows, percent))
@@ -205,6 +244,25 @@ def _verified(percent: int):
 BLOCK = 1000
 
 
+def _clusters(links: DataFrame) -> DataFrame:
+    """set_id, cluster of every set that has a link."""
+    found = connected_components(links)
+    return found.union(found.select("component", "component").distinct()).toDF("set_id", "cluster")
+
+
+def _dealt(members: DataFrame, block: int) -> DataFrame:
+    """members: cluster, set_id and more.  Puts each cluster's sets into blocks of about `block` and
+    returns a copy of each set for every pair of blocks that its own belongs to."""
+    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    return _paired(members.join(sizes, "cluster"))
+
+
+def _paired(members: DataFrame) -> DataFrame:
+    return (members.withColumn("part", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
+
+
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
     """docs: doc_id, text.  Returns a row for each document: doc_id, n_shingles,
     component_id (the smallest doc_id that links lead to).
@@ -214,26 +272,22 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
     links; a text of fewer words than `width` is one shingle.
 
     Only sets that share a signature are compared, and each distinct set once,
-    whatever its number of copies.  Sets that signatures connect form a cluster;
-    a cluster is compared in pairs of blocks of about `block` sets, so no task holds
-    more than two blocks, and what leaves a task is a spanning forest of its links.
+    whatever its number of copies.  Sets that signatures connect form a cluster.  Texts that
+    share just a passage meet there too, so counts of 64 bytes a set first cut the clusters
+    down to sets that can be similar; only their elements are then compared.  Either is done
+    in pairs of blocks of about `block` sets, so no task holds more than two blocks, and what
+    leaves a task is a spanning forest of its links.
     """
     base = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                  .mapInArrow(_signed(width, percent), "doc_id bigint, n_shingles bigint, set_id bigint, signatures array<bigint>"), "signatures")
+                  .mapInArrow(_signed(width, percent), "doc_id bigint, n_shingles bigint, set_id bigint, counts binary, signatures array<bigint>"), "signatures")
     signed = base.select("set_id", F.explode("signatures").alias("signature"))
-    hubs = signed.groupBy("signature").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    met = signed.join(hubs.select("signature", "hub"), "signature").where("set_id <> hub").select(F.col("set_id").alias("u"), F.col("hub").alias("v"))
-    coarse = connected_components(met)
-    clusters = coarse.union(coarse.select("component", "component").distinct()).toDF("set_id", "cluster")
+    holders = base.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("counts").alias("counts"))
+    close = _dealt(_clusters(_met(signed)).join(holders.drop("doc_id"), "set_id"), 2 * block)
+    clusters = _clusters(stored(close.groupBy("cluster", "low", "high").applyInArrow(_close(percent), "u bigint, v bigint"), "close"))
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    holders = base.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = clusters.join(sizes, "cluster").join(holders, "set_id").select("doc_id", "cluster", "blocks")
-    sets = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).join(wanted, "doc_id")
-            .mapInArrow(_shingled(width), "cluster bigint, blocks int, set_id bigint, elements array<bigint>").where("set_id is not null"))
-    dealt = (sets.withColumn("part", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
-    links = dealt.groupBy("cluster", "low", "high").applyInArrow(_verified(percent), "u bigint, v bigint")
+    wanted = clusters.join(sizes, "cluster").join(holders, "set_id").select("doc_id", "set_id", "cluster", "blocks")
+    sets = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).join(wanted, "doc_id")
+    links = stored(_paired(sets).groupBy("cluster", "low", "high").applyInArrow(_verified(width, percent), "u bigint, v bigint"), "links")
     linked = connected_components(links).toDF("set_id", "root")
     placed = base.select("doc_id", "n_shingles", "set_id").join(linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
