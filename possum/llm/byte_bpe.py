@@ -16,6 +16,7 @@ from functools import lru_cache
 from itertools import chain
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -37,15 +38,15 @@ WITH RECURSIVE steps(step, piece, place, token, before, next, right_token) AS (
   (WITH best AS (
      SELECT piece, min(merged * 4294967296 + place) AS k
      FROM steps JOIN merges ON left_token = token AND merges.right_token = steps.right_token GROUP BY piece),
-   removed AS (SELECT piece, place AS gone, right_token AS beyond, next AS following, k % 4294967296 AS here, k // 4294967296 AS merged
-     FROM steps JOIN best USING (piece) WHERE before = k % 4294967296)
+   removed AS (SELECT piece, place AS gone, right_token AS beyond, next AS following, (k % 4294967296)::INT AS here, (k // 4294967296)::INT AS merged
+     FROM steps JOIN best USING (piece) WHERE before = (k % 4294967296)::INT)
    SELECT step + 1, piece, place, CASE WHEN place = here THEN merged ELSE token END, CASE WHEN before = gone THEN here ELSE before END, CASE WHEN place = here THEN following ELSE next END,
      CASE WHEN place = here THEN beyond WHEN next = here THEN merged ELSE right_token END
    FROM steps JOIN removed USING (piece) WHERE place <> gone)),
 final AS (SELECT piece, max(step) AS step FROM steps GROUP BY piece)
-SELECT piece, list(token ORDER BY place) FROM steps JOIN final USING (piece, step) GROUP BY piece
+SELECT piece, place, token FROM steps JOIN final USING (piece, step) ORDER BY piece, place
 """
-DECODE = "SELECT text, string_agg(hex(bytes), '' ORDER BY place) FROM ids JOIN tokens USING (token) GROUP BY text"
+DECODE = "SELECT text, string_agg(hex, '' ORDER BY place) AS data FROM ids JOIN tokens USING (token) GROUP BY text"
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -64,11 +65,13 @@ class Tokenizer:
         merges = [(self.ids[t[:k]], self.ids[t[k:]], i) for i, t in enumerate(tokens) for k in range(1, len(t)) if t[:k] in self.ids and t[k:] in self.ids]
         self.con = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._fill("merges", left_token=[m[0] for m in merges], right_token=[m[1] for m in merges], merged=[m[2] for m in merges])
-        self._fill("tokens", token=list(range(len(tokens))), bytes=list(tokens))
+        self._fill("tokens", token=list(range(len(tokens))), hex=[t.hex() for t in tokens])
+        self.single = np.array([self.ids[bytes([b])] for b in range(256)])
         self.known: dict[str, Piece] = {}
 
     def _fill(self, name: str, **columns) -> None:
-        self.con.register("incoming", pa.table(columns))
+        small = {k: pa.array(v, None if isinstance(v[0], str) else pa.int32()) for k, v in columns.items() if len(v)}
+        self.con.register("incoming", pa.table(small or {k: pa.array([], pa.int32()) for k in columns}))
         self.con.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
         self.con.unregister("incoming")
 
@@ -76,13 +79,18 @@ class Tokenizer:
         """Encodes new pieces, and decodes what came out; one that is a token is that token."""
         data = [p.encode("utf-8", "surrogatepass") for p in pieces]
         ids = [[self.ids[d]] if d in self.ids else None for d in data]
-        long, single = [i for i, x in enumerate(ids) if x is None], [self.ids[bytes([b])] for b in range(256)]
+        long = [i for i, x in enumerate(ids) if x is None]
         for at in range(0, len(long), 20_000):
             part = long[at:at + 20_000]
-            self._fill("bytes", piece=[i for i in part for _ in data[i]], place=[k for i in part for k in range(len(data[i]))],
-                       token=[single[b] for i in part for b in data[i]])
-            for i, tokens in self.con.execute(ENCODE).fetchall():
-                ids[i] = tokens
+            sizes = np.fromiter((len(data[i]) for i in part), np.int64, len(part))
+            ends = np.cumsum(sizes)
+            self._fill("bytes", piece=np.repeat(np.arange(len(part)), sizes), place=np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes),
+                       token=self.single[np.frombuffer(b"".join([data[i] for i in part]), np.uint8)])
+            found = self.con.sql(ENCODE).to_arrow_table()
+            tokens = found["token"].to_pylist()
+            ends = np.cumsum(np.bincount(found["piece"].to_numpy())).tolist()
+            for i, begin, end in zip(part, [0, *ends], ends):
+                ids[i] = tokens[begin:end]
         self.known.update((p, (x, ",".join(map(str, x)), d)) for p, x, d in zip(pieces, ids, self.decode(ids)))
 
     def pieces(self, texts: list[str]) -> Iterator[list[Piece]]:
@@ -98,10 +106,13 @@ class Tokenizer:
         return [list(chain.from_iterable(p[0] for p in x)) for x in self.pieces(texts)]
 
     def decode(self, ids: list[list[int]]) -> list[bytes]:
-        self._fill("ids", text=pa.array([i for i, x in enumerate(ids) for _ in x], pa.int64()),
-                   place=pa.array(list(chain.from_iterable(map(range, map(len, ids)))), pa.int64()), token=pa.array(list(chain.from_iterable(ids)), pa.int64()))
-        found = dict(self.con.execute(DECODE).fetchall())
-        return [bytes.fromhex(found.get(i, "")) for i in range(len(ids))]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        ends = np.cumsum(sizes)
+        self._fill("ids", text=np.repeat(np.arange(len(ids)), sizes), place=np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes),
+                   token=np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()))
+        found = self.con.sql(DECODE).to_arrow_table()
+        texts = dict(zip(found["text"].to_pylist(), found["data"].to_pylist()))
+        return [bytes.fromhex(texts.get(i, "")) for i in range(len(ids))]
 
 
 @lru_cache(maxsize=1)
@@ -119,18 +130,20 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, list[str]]]:
             first, size = i + 1, 0
 
 
-def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
-    """docs: doc_id, text.  ranks: a rank file.  Returns doc_id, ids (array of int); a null
-    or empty text has no ids.  A single piece of many thousand letters is slow: its steps
+def encode_documents(docs: DataFrame, ranks: str, *more: str) -> DataFrame:
+    """docs: doc_id, text.  ranks: a rank file.  Returns doc_id, ids (array of int) and the
+    columns named in `more`; a null or empty text has no ids.  A single piece of many thousand letters is slow: its steps
     and rows both grow with its length."""
     tokens = tuple(read_ranks(ranks))
 
     def run(batches):
         for batch in batches:
             for first, texts in _texts(batch):
-                yield pa.record_batch({"doc_id": batch.column(0).slice(first, len(texts)), "ids": pa.array(tokenizer(tokens).encode(texts), pa.list_(pa.int32()))})
+                part = batch.slice(first, len(texts))
+                yield pa.record_batch({"doc_id": part.column(0), "ids": pa.array(tokenizer(tokens).encode(texts), pa.list_(pa.int32())), **{c: part.column(c) for c in more}})
 
-    return _keyed(docs).mapInArrow(run, "doc_id bigint, ids array<int>")
+    types = "".join(f", `{f.name}` {f.dataType.simpleString()}" for c in more for f in [docs.schema[c]])
+    return _keyed(docs, *more).mapInArrow(run, "doc_id bigint, ids array<int>" + types)
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -147,8 +160,8 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, text string")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def _keyed(docs: DataFrame, *more: str) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
 
 
 def token_digests(docs: DataFrame, ranks: str) -> DataFrame:
@@ -159,9 +172,12 @@ def token_digests(docs: DataFrame, ranks: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             for first, texts in _texts(batch):
-                rows = [(sum(len(p[0]) for p in x), hashlib.sha256(",".join([p[1] for p in x]).encode()).hexdigest(),
-                         hashlib.sha256(b"".join([p[2] for p in x])).hexdigest()) for x in tokenizer(tokens).pieces(texts)]
-                n, ids, data = zip(*rows)
+                n, ids, data = [], [], []
+                for pieces in tokenizer(tokens).pieces(texts):
+                    joined = ",".join([p[1] for p in pieces])
+                    n.append(joined.count(",") + 1 if joined else 0)
+                    ids.append(hashlib.sha256(joined.encode()).hexdigest())
+                    data.append(hashlib.sha256(b"".join([p[2] for p in pieces])).hexdigest())
                 yield pa.record_batch({"doc_id": batch.column(0).slice(first, len(texts)), "n_tokens": pa.array(n, pa.int64()),
                                        "ids_sha256": pa.array(ids), "decoded_sha256": pa.array(data)})
 

@@ -79,5 +79,7 @@ def judged_documents(spark, folder: str) -> DataFrame:
 
 
 def kept_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The documents that their own rules and their host's verdict keep."""
-    return judge(stored(with_rule_counts(docs), "rules"), host).where("kept").select(docs.columns)
+    """The documents that their own rules and their host's verdict keep, with all their columns,
+    whatever these are called.  Repeated rows count each; an empty table stays empty."""
+    rows = with_rule_counts(docs.select(F.struct("*").alias("_row"), F.col("text").alias("_text"), F.col(host).alias("_source")), "_text")
+    return judge(stored(rows.drop("_text"), "rules"), "_source").where("kept").select("_row.*")

@@ -78,5 +78,6 @@ def mixing_schedule(spark, folder: str) -> DataFrame:
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
-    """All documents, in files that hold them in the order of the mix."""
-    return mixed(docs).repartitionByRange("_slot", "_place").sortWithinPartitions("_slot", "_place").select(docs.columns)
+    """All documents, in files that hold them in the order of the mix.  A reader may take the files in any
+    order; `mixed` gives the same documents the same slots again."""
+    return mixed(docs).repartitionByRange("_slot", "_place").sortWithinPartitions("_slot", "_place").select(*[F.col(f"`{c}`") for c in docs.columns])
