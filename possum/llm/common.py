@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def used_up(df: DataFrame, name: str, *steps: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """`df` written once, and what each step makes of it, written too.  The first table, which may
+    be far larger than the results, is then emptied."""
+    rows = stored(df, name)
+    results = [stored(step(rows), f"{name}-{i}") for i, step in enumerate(steps)]
+    folder = rows.inputFiles()[0].rsplit("/", 1)[0]
+    df.sparkSession.createDataFrame([], rows.schema).write.mode("overwrite").parquet(folder)
+    return results
+
+
 def held_out(key: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to the fold kept from training; false without a key."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -67,7 +67,9 @@ def host_verdicts(counted: DataFrame, host: str = "source", limit: float = 0.5)
 
 def judge(counted: DataFrame, host: str = "source", limit: float = 0.5) -> DataFrame:
     """Adds kept: the document passes the base rules and its host isn't condemned."""
-    bad = host_verdicts(counted, host, limit).where("host_failed").select(F.col(host).alias("_host"), F.lit(True).alias("_bad"))
+    # Stored, so that Spark knows how few they are: it then sends them to the documents, instead of
+    # gathering the documents by host, of which one may hold a third of all.
+    bad = stored(host_verdicts(counted, host, limit).where("host_failed").select(F.col(host).alias("_host"), F.lit(True).alias("_bad")), "hosts")
     return counted.join(bad, F.col(host) == F.col("_host"), "left").withColumn(
         "kept", ~F.col("base_failed") & F.col("_bad").isNull()).drop("_host", "_bad")
 
@@ -80,6 +82,7 @@ def judged_documents(spark, folder: str) -> DataFrame:
 
 def kept_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that their own rules and their host's verdict keep, with all their columns,
-    whatever these are called.  Repeated rows count each; an empty table stays empty."""
+    whatever these are called.  Repeated rows count each; an empty table stays empty.  The texts
+    are counted twice, for the hosts and for themselves, as storing them would take more."""
     rows = with_rule_counts(docs.select(F.struct("*").alias("_row"), F.col("text").alias("_text"), F.col(host).alias("_source")), "_text")
-    return judge(stored(rows.drop("_text"), "rules"), "_source").where("kept").select("_row.*")
+    return judge(rows.drop("_text"), "_source").where("kept").select("_row.*")

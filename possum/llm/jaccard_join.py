@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from possum.llm.common import stored, table
+from possum.llm.common import stored, table, used_up
 from possum.llm.graphs import connected_components
 from possum.llm.text_arrays import NON_SPACE, chunks, find_words, mix
 
@@ -214,10 +214,13 @@ def _meeting(batches):
                                    "v": pa.concat_arrays([pa.array(pairs[1]), pa.nulls(2, pa.int64())])})
 
 
-def _met(signed: DataFrame) -> DataFrame:
-    """signed: signature, set_id.  Returns links u, v that connect all sets with a signature in common."""
+def _meetings(signed: DataFrame) -> DataFrame:
     order = ["signature", "set_id"]
-    found = stored(signed.select(order).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_meeting, "signature bigint, u bigint, v bigint"), "met")
+    return signed.select(order).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_meeting, "signature bigint, u bigint, v bigint")
+
+
+def _met(found: DataFrame) -> DataFrame:
+    """Links u, v that connect all sets with a signature in common."""
     ends = found.where("v is null")
     return found.where("v is not null").select("u", "v").union(ends.join(ends.groupBy("signature").agg(F.min("u").alias("hub")), "signature").select("u", "hub"))
 
@@ -278,11 +281,14 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
     in pairs of blocks of about `block` sets, so no task holds more than two blocks, and what
     leaves a task is a spanning forest of its links.
     """
-    base = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                  .mapInArrow(_signed(width, percent), "doc_id bigint, n_shingles bigint, set_id bigint, counts binary, signatures array<bigint>"), "signatures")
-    signed = base.select("set_id", F.explode("signatures").alias("signature"))
+    signed = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+                  .mapInArrow(_signed(width, percent), "doc_id bigint, n_shingles bigint, set_id bigint, counts binary, signatures array<bigint>"))
+    base, met = used_up(signed, "signatures", lambda rows: rows.drop("signatures"), lambda rows: _meetings(rows.select(F.explode("signatures").alias("signature"), "set_id")))
     holders = base.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("counts").alias("counts"))
-    close = _dealt(_clusters(_met(signed)).join(holders.drop("doc_id"), "set_id"), 2 * block)
+    close = _dealt(_clusters(_met(met)).join(holders.drop("doc_id"), "set_id"), 2 * block)
+    # Small as they are, the blocks take long to compare, so Spark may not merge their partitions.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    close = close.repartition(tasks, "cluster", "low", "high")
     clusters = _clusters(stored(close.groupBy("cluster", "low", "high").applyInArrow(_close(percent), "u bigint, v bigint"), "close"))
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     wanted = clusters.join(sizes, "cluster").join(holders, "set_id").select("doc_id", "set_id", "cluster", "blocks")
