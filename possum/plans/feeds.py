@@ -205,15 +205,24 @@ def _scoped_checks(doc, start, end, locations):
         "check_id", F.col("updated_at").alias("_upd"))
 
 
-def ledger_tax_rates(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
-    """Distinct tax rates used on checks in scope, plus the unknown member."""
-    doc = CheckDocument(spark, root)
+def _tax_rates(doc: CheckDocument, start=None, end=None, locations=None) -> DataFrame:
+    """Each tax rate's name and percent where it was last used on a check in scope."""
     c = _scoped_checks(doc, start, end, locations)
     cols = ["tax_rate_id", "tax_rate_name", "percent", "check_id"]
     t = doc.item_taxes.select(*cols).unionByName(doc.fee_taxes.select(*cols)).join(c, "check_id")
     r = t.groupBy("tax_rate_id").agg(F.max(F.struct("_upd", "check_id", "tax_rate_name", "percent")).alias("_r"))
-    r = r.filter(F.col("tax_rate_id").isNotNull() & (F.col("tax_rate_id") != -1)).select(
+    return r.filter(F.col("tax_rate_id").isNotNull() & (F.col("tax_rate_id") != -1)).select(
         "tax_rate_id", F.col("_r.tax_rate_name").alias("tax_rate_name"), F.col("_r.percent").alias("percent"))
+
+
+def tax_rate_names(doc: CheckDocument) -> DataFrame:
+    """id, name of every tax rate."""
+    return _tax_rates(doc).select(F.col("tax_rate_id").alias("id"), F.col("tax_rate_name").alias("name"))
+
+
+def ledger_tax_rates(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
+    """Distinct tax rates used on checks in scope, plus the unknown member."""
+    r = _tax_rates(CheckDocument(spark, root), start, end, locations)
     unknown = r.sparkSession.createDataFrame([(-1, "None", None)], r.schema)
     return r.unionByName(unknown)
 

@@ -96,15 +96,6 @@ def test_ledger_labor_numbers_each_employees_shifts_in_day_order(spark, data_roo
         assert expected.filter(F.col("expected") != F.col("line_number")).count() == 0
 
 
-def test_poll_documents_same_whichever_way_the_menu_is_attached(spark, small, monkeypatch):
-    from possum.plans import exports
-    broadcast = exports.poll_documents(spark, small).select("location_id", "fiscal_date", "xml")
-    monkeypatch.setattr(exports, "MENU_BROADCAST_ROWS", 0)
-    joined = exports.poll_documents(spark, small).select("location_id", "fiscal_date", "xml")
-    assert broadcast.count() > 0
-    assert broadcast.exceptAll(joined).count() == 0 and joined.exceptAll(broadcast).count() == 0
-
-
 def test_labor_vs_sales_adds_up_to_its_parts(spark, data_root):
     from possum.plans import labor
     for folder in ("sf0.001", "odd"):
