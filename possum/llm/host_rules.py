@@ -85,4 +85,7 @@ def kept_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     whatever these are called.  Repeated rows count each; an empty table stays empty.  The texts
     are counted twice, for the hosts and for themselves, as storing them would take more."""
     rows = with_rule_counts(docs.select(F.struct("*").alias("_row"), F.col("text").alias("_text"), F.col(host).alias("_source")), "_text")
-    return judge(rows.drop("_text"), "_source").where("kept").select("_row.*")
+    # Spark would copy the rules' nested expressions into the filter again and again; it doesn't
+    # move a filter below a row number.
+    numbered = rows.drop("_text").withColumn("_number", F.monotonically_increasing_id())
+    return judge(numbered, "_source").where("kept and _number >= 0").select("_row.*")
