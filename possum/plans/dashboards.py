@@ -113,9 +113,10 @@ def sales_dashboard(spark: SparkSession, root: str, start=None, end=None, locati
 def manager_sales(spark: SparkSession, root: str, start=None, end=None, locations=None,
                   as_of=None) -> DataFrame:
     """Sales measures by location, order type, menu item, category and
-    period flags, from last year's end to today; rows with no flag dropped."""
+    period flags, from last year's end to today; rows with no flag dropped.
+    As in the labor figures beside it, "today" is the last full day before as_of."""
     doc, dims = CheckDocument(spark, root), Dimensions(spark, root)
-    today = _today(as_of)
+    today = _today(as_of) - dt.timedelta(days=1)
     rows = _dashboard_rows(doc, dims, locations).filter(
         (F.col("fiscal_date") >= F.lit(dt.date(today.year - 1, 12, 31)))
         & (F.col("fiscal_date") <= F.lit(today)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from possum.functions.values import MONEY, UNITS6, clean_text, from_millionths, local_time
 from possum.operators.versioning import dedupe, latest
+from possum.plans.cash import current_rows
 from possum.plans.checks import SOLD_ITEM, CheckDocument
 from possum.plans.dims import Dimensions
 from possum.plans.flat import shifts_current
@@ -118,27 +119,20 @@ def feed_menu_items(spark: SparkSession, root: str, start=None, end=None, locati
                                 start, end, locations)
 
 
-def feed_dayparts_rows(doc: CheckDocument, dims: Dimensions, start=None, end=None,
-                       locations=None) -> DataFrame:
-    """Daypart start times per revenue center, one row per closed check.
-
-    No daypart schedule is in the change logs, so a daypart's start at a
-    location is taken as the earliest local opening time-of-day of any check
-    in that daypart there.
-    """
-    all_closed = doc.checks.filter((F.col("status") == "Closed") & not_training()).join(
-        dims.locations.select("location_id", "tz_name"), "location_id", "left")
-    tod = F.date_format(local_time("opened_at", "tz_name"), "HH:mm")
-    starts = all_closed.groupBy("location_id", "day_part_id").agg(F.min(tod).alias("daypart_start"))
-    c = closed_checks(doc, start, end, locations)
-    return c.join(starts, ["location_id", "day_part_id"], "left").select(
-        "check_id", "location_id", "fiscal_date", "revenue_center_id", "revenue_center_name",
-        "day_part_id", "daypart_start")
+def feed_dayparts_rows(doc: CheckDocument, start=None, end=None, locations=None) -> DataFrame:
+    """Start times of each closed check's daypart, a row for each weekday (0 = Sunday) on which
+    its location's current schedule starts that daypart.  A location has few entries."""
+    schedule = current_rows(doc.log, "daypart_schedule_changes").select(
+        "location_id", F.col("daypart_id").alias("day_part_id"), F.trim("daypart_name").alias("daypart_name"), "day_of_week",
+        F.format_string("%02d:%02d", F.expr("start_time div 3600000"), F.expr("start_time div 60000 % 60")).alias("daypart_start"))
+    checks = closed_checks(doc, start, end, locations).select(
+        "check_id", "location_id", "fiscal_date", "revenue_center_id", "revenue_center_name", "day_part_id")
+    return checks.join(schedule, ["location_id", "day_part_id"]).select(*checks.columns, "daypart_name", "day_of_week", "daypart_start")
 
 
 def feed_dayparts(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
-    """Daypart start times per revenue center, one row per closed check."""
-    return feed_dayparts_rows(CheckDocument(spark, root), Dimensions(spark, root), start, end, locations)
+    """Daypart start times per revenue center, one row per closed check and schedule row."""
+    return feed_dayparts_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
 
 
 # ---- accounting-ledger feed -------------------------------------------------------
