@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -67,12 +67,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> list[t
     labels the largest counts, of repeated documents one text.
     """
     chosen = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
-    values = sorted(r[0] for r in chosen.select("label").distinct().limit(1000).collect())
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    picked = [r for v in values for r in chosen.where(F.col("label") == v).orderBy(*order).limit(per_label).collect()]
-    if not picked:
-        return []
-    keys = docs.sparkSession.createDataFrame(picked, chosen.schema)
-    rows = (docs.where(F.length("text") > 0).join(F.broadcast(keys), "doc_id")
+    number = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+    keys = chosen.withColumn("number", number).where(F.col("number") <= per_label).drop("number")
+    rows = (docs.where(F.length("text") > 0).join(keys, "doc_id")
             .groupBy("doc_id", "label").agg(F.min("text").alias("text")).orderBy(*order).select("text", "label"))
     return [tuple(r) for r in rows.collect()]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from possum.llm.common import held_out, labelled_texts, table
 from possum.llm.text_arrays import LETTERS, Words, chunks, find_words
 
-BITS, STEPS, MOST = 16, 6, 3  # of n-gram hashes; EM steps; languages in one text
+BITS, STEPS = 16, 6  # of n-gram hashes; EM steps
 UNKNOWN = "und"
 
 
@@ -51,11 +51,13 @@ class Languages:
         best = np.full(len(texts), -np.inf)
         full = self._expect(fit, np.full((n, len(texts)), 1 / n), owner, first, some, number)[0]
         rank = np.argsort(np.argsort(-full, axis=0, kind="stable"), axis=0)
-        for size in range(1, min(n, MOST) + 1):
+        for size in range(1, n + 1):  # until one more language helps no text
             start = np.where(rank < size, full + 1e-3, 0)
             mix, likelihood = self._expect(fit, start / start.sum(axis=0), owner, first, some, number)
             value = likelihood - size * np.log(number + 1)
             better = value > best
+            if not better.any():
+                break
             best[better], share[better] = value[better], mix.T[better]
         share[lengths == 0] = 0
         return share

@@ -1,8 +1,8 @@
 """URL filter: rules for hosts and paths, and for the other hosts trust that follows links.
 
 Trust starts at hosts whose pages a rule allows and follows their links; distrust starts
-at hosts whose pages a rule blocks and goes back to the hosts that link there.  Both are
-personalised PageRank over host edges.
+at hosts whose pages a rule blocks and goes back to the hosts that link there, each in
+proportion to its links.  Both are personalised PageRank over host edges.
 """
 
 from __future__ import annotations
@@ -36,12 +36,16 @@ def longest_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """host, target, part (of the host's links to other hosts) from absolute links in the html."""
+    """host, target, n: how many absolute links in the html of a host's pages lead to another host."""
     links = pages.select(host_of(F.col("url")).alias("host"), F.explode(F.regexp_extract_all(
         "html", F.lit(r"(?i)href\s*=\s*[\"']?\s*([a-z]+://[^\"'\s>]+)"), F.lit(1))).alias("link"))
-    edges = links.select("host", host_of(F.col("link")).alias("target")).where("host <> target and host <> '' and target <> ''").groupBy("host", "target").agg(F.count("*").alias("n"))
-    out = edges.groupBy("host").agg(F.sum("n").alias("total"))
-    return edges.join(out, "host").select("host", "target", (F.col("n") / F.col("total")).alias("part"))
+    return links.select("host", host_of(F.col("link")).alias("target")).where("host <> target and host <> '' and target <> ''").groupBy("host", "target").agg(F.count("*").alias("n"))
+
+
+def shared_out(links: DataFrame) -> DataFrame:
+    """links: host, target, n.  Returns host, target, part: the parts of a host add up to 1."""
+    total = links.groupBy("host").agg(F.sum("n").alias("total"))
+    return links.join(total, "host").select("host", "target", (F.col("n") / F.col("total")).alias("part"))
 
 
 def propagate(seeds: DataFrame, edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
@@ -71,8 +75,9 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, limit: float =
     judged = judged.withColumn("by_rule", verdict)
     share = lambda v: F.avg(F.coalesce((F.col("by_rule") == v).cast("double"), F.lit(0.0)))
     hosts = stored(judged.where("host <> ''").groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked")), "hosts")
-    edges = stored(host_links(pages), "links")
-    back = edges.select(F.col("target").alias("host"), F.col("host").alias("target"), "part")
+    links = stored(host_links(pages), "links")
+    edges = stored(shared_out(links), "forward")
+    back = stored(shared_out(links.select(F.col("target").alias("host"), F.col("host").alias("target"), "n")), "back")
     trust = propagate(hosts.where("allowed > 0").select("host", F.col("allowed").alias("seed")), edges)
     distrust = propagate(hosts.where("blocked > 0").select("host", F.col("blocked").alias("seed")), back)
     known = trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full")

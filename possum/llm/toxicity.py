@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from possum.llm.common import held_out, labelled_texts, table
 from possum.llm.text_arrays import LETTERS, Words, chunks, find_words
 
-WINDOW, STRIDE, HIDDEN, EMBED = 32, 26, 8, 8
+WINDOW, STRIDE, HIDDEN, EMBED = 32, 16, 8, 8  # so any passage of 16 words lies whole in a window
 WORD_BITS, GRAM_BITS = 13, 15
 LOWEST = -12.0  # the logit of a text without words
 

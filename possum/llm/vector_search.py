@@ -4,7 +4,7 @@ Unit vectors are projected on random Gaussian directions, whose values are cut i
 slots; the slots of a table's directions name a bucket.  A query visits the buckets in
 the order of the probability that a near vector lies there, until these add up to the
 wanted success, and compares exactly with all vectors it meets.  The tables' candidates
-are merged.
+are merged.  A query that met fewer vectors than wanted visits all.
 """
 
 from __future__ import annotations
@@ -114,11 +114,23 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
         return run
 
     schema, fits = "place bigint, vec_id bigint, embedding array<double>", F.size("embedding") == width
-    held = rows.where(fits).mapInArrow(placed(False), schema).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    asked = asked.where(fits).mapInArrow(placed(True), schema).withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
-    found = held.groupBy("place", "block").cogroup(asked.groupBy("place", "block")).applyInArrow(_nearest(k), "query_id bigint, vec_id bigint, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    rows, asked = rows.where(fits), asked.where(fits)
+
+    def best(held: DataFrame, queries: DataFrame, blocks: int) -> DataFrame:
+        """The k nearest of the vectors that share a place with a query, which meets them block by block."""
+        held = held.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
+        found = held.groupBy("place", "block").cogroup(queries.groupBy("place", "block")).applyInArrow(_nearest(k), "query_id bigint, vec_id bigint, score double")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    found = stored(best(rows.mapInArrow(placed(False), schema), asked.mapInArrow(placed(True), schema), blocks), "nearest")
+    short = asked.join(found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
+    if short.isEmpty():
+        return found
+    everywhere = lambda df: df.select(F.lit(0).cast("bigint").alias("place"), "vec_id", "embedding")
+    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(
+        best(everywhere(rows), everywhere(short), total // BLOCK + 1))
 
 
 def nearest_embeddings(spark, folder: str) -> DataFrame:

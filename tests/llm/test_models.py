@@ -63,6 +63,13 @@ def test_languages(docs, rows, nothing):
     assert language_mix.identify_languages(nothing, language_mix.learn([])).count() == 0
 
 
+def test_a_text_in_four_languages():
+    syllables = ["ka lo mi ren tu", "zu phi ox dwe qi", "shar vel gon pid bex", "nya hoo jir fus wam"]  # made up
+    known = [(words(100 * i + j, 80, s), f"l{i}") for i, s in enumerate(syllables) for j in range(20)]
+    share = language_mix.learn(known).mixtures([" ".join(words(7, 60, s) for s in syllables[:n]).encode() for n in range(1, 5)])
+    assert [(row > 0.1).sum() for row in share] == [1, 2, 3, 4]
+
+
 def test_isotonic():
     assert quality_kernel.isotonic(np.array([1.0, 3, 2, 4]), np.array([1.0, 1, 3, 1])).tolist() == [1, 2.25, 2.25, 4]
 

@@ -58,6 +58,27 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_few_vectors_are_all_found(spark):
+    x = np.random.default_rng(3).normal(size=(5, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate([*x, -x[0]])], "vec_id bigint, embedding array<double>")
+    found = vector_search.nearest_vectors(table, table).collect()
+    assert {q: sorted(r.vec_id for r in found if r.query_id == q) for q in range(6)} == {q: [i for i in range(6) if i != q] for q in range(6)}
+    assert len(found) == 30 and [r.vec_id for r in found if r.query_id == 0 and r.rank == 5] == [5]
+
+
+def test_ranks_equal_dense_algebra(spark):
+    checkpoint_root(spark)
+    links = np.random.default_rng(5).integers(0, 4, size=(7, 7)) * (1 - np.eye(7, dtype=int))
+    rows = [(f"h{i}", f"h{j}", int(links[i, j])) for i in range(7) for j in range(7) if links[i, j]]
+    seeds = spark.createDataFrame([("h0", 1.0), ("h3", 0.5)], "host string, seed double")
+    for matrix, column in ((links, ("host", "target")), (links.T, ("target", "host"))):
+        edges = link_trust.shared_out(spark.createDataFrame(rows, f"{column[0]} string, {column[1]} string, n bigint"))
+        found = {r.host: r["rank"] for r in link_trust.propagate(seeds, edges, tolerance=1e-3).collect()}
+        flow = matrix / matrix.sum(axis=1, keepdims=True)
+        expected = np.linalg.solve(np.eye(7) - 0.85 * flow.T, 0.15 * np.array([1, 0, 0, 0.5, 0, 0, 0]))
+        assert all(abs(found.get(f"h{i}", 0) - expected[i]) < 0.01 for i in range(7))
+
+
 def test_components_of_paths_and_stars(spark):
     checkpoint_root(spark)
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 130)] + [(200, 200)]
