@@ -86,8 +86,9 @@ class CheckDocument:
             return rows
         day = as_date(J.parse_object("info", J.INFO)["fiscalDate"])
         here = F.max(in_scope(F.lit(None), "location_id", locations=locations))
-        checks = rows.groupBy("id").agg(F.max(day).alias("fiscal_date"), here.alias("here"))
-        wanted = checks.filter(F.col("here") & in_scope("fiscal_date", "id", start, end)).select("id")
+        # Any version's date may count, as payments keep the date of theirs.
+        then = F.max(in_scope(day, None, start, end))
+        wanted = rows.groupBy("id").agg(here.alias("here"), then.alias("then")).filter("here and then").select("id")
         return rows.join(wanted, "id", "left_semi")
 
     @cached_property
@@ -367,7 +368,8 @@ class CheckDocument:
 
     @cached_property
     def refunds(self) -> DataFrame:
-        """Current image per (payment_id, refund_index); the key has no check id."""
+        """Current image per (payment_id, refund_index).  The key has no check id: of two checks
+        that happen to use the same one, the later counts, as far as both are in scope."""
         return latest(self.refunds_rows, ["payment_id", "refund_index"])
 
     # ---- gift cards and activities ------------------------------------------

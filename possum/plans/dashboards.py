@@ -101,7 +101,7 @@ def sales_dashboard(spark: SparkSession, root: str, start=None, end=None, locati
                     as_of=None) -> DataFrame:
     """Check and item measures by local hour, daypart, order type and menu
     item, with overlapping period flags relative to as_of."""
-    doc, dims = CheckDocument(spark, root), Dimensions(spark, root)
+    doc, dims = CheckDocument(spark, root, locations=locations), Dimensions(spark, root)
     today = _today(as_of)
     rows = _dashboard_rows(doc, dims, locations)
     rows = rows.select("*", *period_flags("fiscal_date", today, "payroll_offset", start, end))
@@ -115,11 +115,10 @@ def manager_sales(spark: SparkSession, root: str, start=None, end=None, location
     """Sales measures by location, order type, menu item, category and
     period flags, from last year's end to today; rows with no flag dropped.
     As in the labor figures beside it, "today" is the last full day before as_of."""
-    doc, dims = CheckDocument(spark, root), Dimensions(spark, root)
     today = _today(as_of) - dt.timedelta(days=1)
-    rows = _dashboard_rows(doc, dims, locations).filter(
-        (F.col("fiscal_date") >= F.lit(dt.date(today.year - 1, 12, 31)))
-        & (F.col("fiscal_date") <= F.lit(today)))
+    since = dt.date(today.year - 1, 12, 31)
+    doc, dims = CheckDocument(spark, root, start=since, end=today, locations=locations), Dimensions(spark, root)
+    rows = _dashboard_rows(doc, dims, locations).filter(in_scope("fiscal_date", "location_id", since, today))
     rows = rows.join(dims.menu_items.select("menu_item_id", "report_category_name"),
                      "menu_item_id", "left")
     flags = period_flags("fiscal_date", today, "payroll_offset", start, end)

@@ -43,7 +43,7 @@ def feed_check_headers_rows(doc: CheckDocument, dims: Dimensions, start=None, en
 
 def feed_check_headers(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Closed check headers with local open and close times and covers."""
-    return feed_check_headers_rows(CheckDocument(spark, root), Dimensions(spark, root),
+    return feed_check_headers_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), Dimensions(spark, root),
                                    start, end, locations)
 
 
@@ -62,7 +62,7 @@ def feed_check_details_rows(doc: CheckDocument, dims: Dimensions, start=None, en
 
 def feed_check_details(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Item lines of closed checks, whatever the item status, with server and job."""
-    return feed_check_details_rows(CheckDocument(spark, root), Dimensions(spark, root),
+    return feed_check_details_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), Dimensions(spark, root),
                                    start, end, locations)
 
 
@@ -92,7 +92,7 @@ def feed_check_transfers_rows(doc: CheckDocument, start=None, end=None, location
 
 def feed_check_transfers(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Checks moved between revenue centers, from the check's version history."""
-    return feed_check_transfers_rows(CheckDocument(spark, root), start, end, locations)
+    return feed_check_transfers_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
 
 
 def feed_menu_items_rows(doc: CheckDocument, dims: Dimensions, start=None, end=None,
@@ -115,7 +115,7 @@ def feed_menu_items_rows(doc: CheckDocument, dims: Dimensions, start=None, end=N
 
 def feed_menu_items(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Distinct menu items sold on closed checks, with major and minor category."""
-    return feed_menu_items_rows(CheckDocument(spark, root), Dimensions(spark, root),
+    return feed_menu_items_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), Dimensions(spark, root),
                                 start, end, locations)
 
 
@@ -140,7 +140,7 @@ def feed_dayparts(spark: SparkSession, root: str, start=None, end=None, location
 def ledger_sales(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Sold items of fully paid checks, numbered within the check; gross and
     tax net of inclusive tax."""
-    doc = CheckDocument(spark, root)
+    doc = CheckDocument(spark, root, start=start, end=end, locations=locations)
     i = sold_items(doc, start, end, locations).filter(F.col("check_unpaid") == 0)
     w = Window.partitionBy("check_id").orderBy("item_id")
     inc = F.coalesce("inclusive_tax", F.lit(0))
@@ -152,14 +152,14 @@ def ledger_sales(spark: SparkSession, root: str, start=None, end=None, locations
 
 def ledger_payments(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Successful payments with base amount (pre-tip) and tip."""
-    t = tender_detail_rows(CheckDocument(spark, root), start, end, locations)
+    t = tender_detail_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
     return t.select("check_id", "payment_id", "location_id", "fiscal_date", "payment_method_id",
                     F.col("pre_tip").alias("base_amount"), "tip")
 
 
 def ledger_discounts(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Check-level discounts on closed checks as comps; promo amount zero."""
-    doc = CheckDocument(spark, root)
+    doc = CheckDocument(spark, root, start=start, end=end, locations=locations)
     c = closed_checks(doc, start, end, locations).select("check_id", "location_id", "fiscal_date")
     d = doc.check_discounts.filter(F.col("status") != "Disabled").join(c, "check_id")
     return d.select("check_id", "discount_id", "location_id", "fiscal_date",
@@ -216,14 +216,14 @@ def tax_rate_names(doc: CheckDocument) -> DataFrame:
 
 def ledger_tax_rates(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Distinct tax rates used on checks in scope, plus the unknown member."""
-    r = _tax_rates(CheckDocument(spark, root), start, end, locations)
+    r = _tax_rates(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
     unknown = r.sparkSession.createDataFrame([(-1, "None", None)], r.schema)
     return r.unionByName(unknown)
 
 
 def ledger_tenders(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Distinct payment methods used on checks in scope, plus the unknown member."""
-    doc = CheckDocument(spark, root)
+    doc = CheckDocument(spark, root, start=start, end=end, locations=locations)
     c = _scoped_checks(doc, start, end, locations)
     p = doc.payments.join(c, "check_id").groupBy("payment_method_id", "payment_type").count()
     w = Window.partitionBy("payment_method_id").orderBy(F.col("count").desc(), F.col("payment_type").asc())
@@ -296,7 +296,7 @@ def workforce_sales_feed(spark: SparkSession, root: str, start=None, end=None,
                          locations=None) -> DataFrame:
     """Net sales, covers and checks per location, fiscal day and order type
     for closed, fully paid checks (a check whose current row is a delete counts)."""
-    doc = CheckDocument(spark, root, deletes="keep")
+    doc = CheckDocument(spark, root, deletes="keep", start=start, end=end, locations=locations)
     c = doc.checks.filter((F.col("status") == "Closed") & not_training() & (F.col("unpaid") == 0)
                           & in_scope("fiscal_date", "location_id", start, end, locations))
     return c.groupBy("location_id", "fiscal_date", "order_type_id").agg(
@@ -317,7 +317,7 @@ def share_checks_rows(doc, dims, start=None, end=None, locations=None) -> DataFr
 
 def share_checks(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Closed checks with organization, server, totals, tips and gratuities."""
-    return share_checks_rows(CheckDocument(spark, root), Dimensions(spark, root), start, end, locations)
+    return share_checks_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), Dimensions(spark, root), start, end, locations)
 
 
 def share_items(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
@@ -384,7 +384,7 @@ def share_gratuities_rows(doc: CheckDocument, start=None, end=None, locations=No
 
 def share_gratuities(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Enabled gratuities taken from the closed check's own current version."""
-    return share_gratuities_rows(CheckDocument(spark, root), start, end, locations)
+    return share_gratuities_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
 
 
 def share_payments_rows(doc, dims, start=None, end=None, locations=None) -> DataFrame:
@@ -397,7 +397,7 @@ def share_payments_rows(doc, dims, start=None, end=None, locations=None) -> Data
 
 def share_payments(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Successful payments with tender type, name and amount."""
-    return share_payments_rows(CheckDocument(spark, root), Dimensions(spark, root), start, end, locations)
+    return share_payments_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), Dimensions(spark, root), start, end, locations)
 
 
 def share_voids(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
@@ -411,7 +411,7 @@ def share_voids(spark: SparkSession, root: str, start=None, end=None, locations=
 
 
 def share_item_sales_rows(spark, root, start=None, end=None, locations=None, doc=None, dims=None) -> DataFrame:
-    doc = doc or CheckDocument(spark, root)
+    doc = doc or CheckDocument(spark, root, start=start, end=end, locations=locations)
     dims = dims or Dimensions(spark, root)
     i = sold_items(doc, start, end, locations).join(
         dims.menu_items.select("menu_item_id", "report_category_id"), "menu_item_id", "left")

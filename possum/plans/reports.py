@@ -206,7 +206,7 @@ def tender_detail_rows(doc: CheckDocument, start=None, end=None, locations=None)
 
 def tender_detail(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Tender report: successful payments, scoped by the payment's fiscal date."""
-    return tender_detail_rows(CheckDocument(spark, root), start, end, locations)
+    return tender_detail_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
 
 
 def refund_detail_rows(doc: CheckDocument, start=None, end=None, locations=None) -> DataFrame:
@@ -223,7 +223,7 @@ def refund_detail_rows(doc: CheckDocument, start=None, end=None, locations=None)
 
 def refund_detail(spark: SparkSession, root: str, start=None, end=None, locations=None) -> DataFrame:
     """Refund report: refunds of successful payments on closed checks."""
-    return refund_detail_rows(CheckDocument(spark, root), start, end, locations)
+    return refund_detail_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
 
 
 def item_void_value(doc: CheckDocument) -> DataFrame:
@@ -395,7 +395,7 @@ def gift_card_liability(spark: SparkSession, root: str, start=None, end=None,
 def gift_card_movements(spark: SparkSession, root: str, start=None, end=None,
                         locations=None) -> DataFrame:
     """Reload and redemption amounts per gift-card transaction on closed checks."""
-    doc = CheckDocument(spark, root)
+    doc = CheckDocument(spark, root, start=start, end=end, locations=locations)
     checks = closed_checks(doc, start, end, locations).select(
         F.col("check_id").alias("pos_check_id"), "location_id", "fiscal_date")
     t = gift_card_transactions_current(doc.log).drop("location_id").join(checks, "pos_check_id")

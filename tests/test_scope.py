@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from possum.plans import feeds, reports
+from possum.plans import accounting, feeds, labor, operations, reports
 from possum.plans.checks import CheckDocument
+from possum.plans.scope import in_scope
+from possum.sources.changelog import ChangeLog
 
 RANGE = {"start": "2026-01-10", "end": "2026-01-20", "locations": [3007, 3001, 3002]}
 
 
 @pytest.mark.parametrize("report", [reports.product_mix, reports.modifier_sales, reports.tax_detail, reports.discount_detail,
-                                    reports.fee_detail, reports.void_detail, feeds.share_modifiers, feeds.share_voids])
+                                    reports.fee_detail, reports.void_detail, feeds.share_modifiers, feeds.share_voids,
+                                    reports.tender_detail, reports.refund_detail, accounting.sales_summary, accounting.payment_summary,
+                                    accounting.daily_statement, operations.closeouts, feeds.share_gratuities, feeds.ledger_tenders,
+                                    feeds.workforce_sales_feed])
 def test_range_has_the_rows_of_a_full_run(spark, small, monkeypatch, report):
     narrow = sorted(map(str, report(spark, small, **RANGE).collect()))
     full = CheckDocument.__init__
@@ -23,6 +28,13 @@ def test_range_has_the_rows_of_a_full_run(spark, small, monkeypatch, report):
     assert narrow == sorted(map(str, report(spark, small, **RANGE).collect()))
 
 
+def test_overtime_of_a_range_is_that_of_whole_weeks(spark, small):
+    log, scope = ChangeLog(spark, small), (RANGE["start"], RANGE["end"], RANGE["locations"])
+    rows = labor.overtime_in(log, None, *scope)
+    full = labor.overtime_rows(log).filter(in_scope("fiscal_date", "location_id", *scope))
+    assert rows.count() > 0 and sorted(map(str, rows.collect())) == sorted(map(str, full.collect()))
+
+
 def test_rows_hold_only_checks_in_scope(spark, small):
     some = CheckDocument(spark, small, **RANGE)
     assert 0 < some.rows.count() < CheckDocument(spark, small).rows.count()
