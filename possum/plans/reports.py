@@ -226,13 +226,12 @@ def refund_detail(spark: SparkSession, root: str, start=None, end=None, location
     return refund_detail_rows(CheckDocument(spark, root, start=start, end=end, locations=locations), start, end, locations)
 
 
-def item_void_value(doc: CheckDocument) -> DataFrame:
-    """Per current item: (menu price if > 0 else base price) + current modifier prices."""
+def valued_items(doc: CheckDocument) -> DataFrame:
+    """Current items with void_unit: (menu price if > 0 else base price) + current modifier prices."""
     mods = doc.modifiers.groupBy("check_id", "item_id").agg(F.sum("price").alias("_mods"))
     unit = F.when(F.col("menu_price") > 0, F.col("menu_price")).otherwise(F.col("base_price"))
     return (doc.items.join(mods, ["check_id", "item_id"], "left")
-            .select("check_id", "item_id", "quantity", "status_reason",
-                    (unit + F.coalesce("_mods", F.lit(0))).alias("void_unit")))
+            .withColumn("void_unit", unit + F.coalesce("_mods", F.lit(0))).drop("_mods"))
 
 
 def void_detail_rows(doc: CheckDocument, start=None, end=None, locations=None) -> DataFrame:
@@ -240,7 +239,8 @@ def void_detail_rows(doc: CheckDocument, start=None, end=None, locations=None) -
         .select("check_id", "location_id", "fiscal_date", "opened_at",
                 F.col("status").alias("check_status"), F.col("gross").alias("check_gross"))
     acts = doc.activities.filter(F.col("is_void")).join(checks, "check_id")
-    acts = acts.join(item_void_value(doc), ["check_id", "item_id"], "left")
+    value = valued_items(doc).select("check_id", "item_id", "quantity", "status_reason", "void_unit")
+    acts = acts.join(value, ["check_id", "item_id"], "left")
     item_amount = F.when(F.col("check_status") != "MergeVoided",
                          F.col("void_unit") * F.col("quantity"))
     amount = F.when(F.col("level") == "item", item_amount).otherwise(F.col("check_gross"))
