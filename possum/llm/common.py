@@ -68,8 +68,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> list[t
     """
     chosen = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    # The smallest hashes are wanted, so each label's larger ones needn't be sorted: about twice
+    # the sample stays.  The counts have a row for each label, as the model will.
+    counts = chosen.groupBy("label").agg(F.count("*").alias("n"))
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
+    few = chosen.join(F.broadcast(counts), "label").where(place * F.col("n") <= 2 * per_label + 100).drop("n")
     number = F.row_number().over(Window.partitionBy("label").orderBy(*order))
-    keys = chosen.withColumn("number", number).where(F.col("number") <= per_label).drop("number")
+    keys = few.withColumn("number", number).where(F.col("number") <= per_label).drop("number")
     rows = (docs.where(F.length("text") > 0).join(keys, "doc_id")
             .groupBy("doc_id", "label").agg(F.min("text").alias("text")).orderBy(*order).select("text", "label"))
     return [tuple(r) for r in rows.collect()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from possum.llm import language_mix, quality_kernel, toxicity
+from possum.llm.common import labelled_texts
 from possum.llm.text_arrays import LETTERS, find_words
 
 from .conftest import words
@@ -70,6 +71,12 @@ def test_a_text_in_four_languages():
     assert [(row > 0.1).sum() for row in share] == [1, 2, 3, 4]
 
 
+def test_samples_hold_as_many_texts_as_asked(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    found = labelled_texts(docs, docs.selectExpr("doc_id", "if(doc_id % 100 = 0, 'rare', 'common') as label"), 200)
+    assert [sum(label == y for _, label in found) for y in ("rare", "common")] == [30, 200] and len(set(found)) == 230
+
+
 def test_isotonic():
     assert quality_kernel.isotonic(np.array([1.0, 3, 2, 4]), np.array([1.0, 1, 3, 1])).tolist() == [1, 2.25, 2.25, 4]
 
