@@ -39,3 +39,24 @@ def test_rows_hold_only_checks_in_scope(spark, small):
     some = CheckDocument(spark, small, **RANGE)
     assert 0 < some.rows.count() < CheckDocument(spark, small).rows.count()
     assert {r.location_id for r in some.checks.select("location_id").collect()} <= set(RANGE["locations"])
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_finding_the_checks_of_a_range_shuffles_no_texts(spark, small):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with more checks than Spark broadcasts
+    try:
+        assert "SortMergeJoin" not in _plan(CheckDocument(spark, small, **RANGE).versions)
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_parsed_versions_give_the_same_facts_without_parsing(spark, small, tmp_path):
+    parsed = CheckDocument(spark, small, **RANGE).parse_once(str(tmp_path / "versions"), "activities_j")
+    for fact in ("checks", "items", "payments", "refunds", "surcharges"):
+        found, wanted = getattr(parsed, fact), getattr(CheckDocument(spark, small, **RANGE), fact)
+        assert "from_json" not in _plan(parsed.versions) and sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
