@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import csv
 import glob
+import os
 
 from possum.plans import checks, exports, feeds
 from possum.plans.checks import CheckDocument
 from possum.plans.reports import closed_checks
-from possum.sources.sinks import write_daily_csv
+from possum.sources.sinks import write_daily_csv, write_partitioned_csv
 
 
 def test_partner_files_of_every_day(spark, small, tmp_path):
@@ -45,3 +46,10 @@ def test_written_tables_hold_the_returned_rows(spark, small, tmp_path):
         rows = job(spark, small, out_dir=str(tmp_path / name))
         written = spark.read.option("header", True).csv(str(tmp_path / name))
         assert written.columns == rows.columns and written.count() == rows.count() > 0
+
+
+def test_small_files_are_written_by_many_tasks(spark, tmp_path):
+    days = spark.range(40).selectExpr("id location_id", "date'2026-01-01' fiscal_date").cache()
+    write_partitioned_csv(days.selectExpr("*", "1 amount"), str(tmp_path), ["location_id", "fiscal_date"])
+    files = [f for _, _, names in os.walk(tmp_path) for f in names if f.startswith("part-")]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
