@@ -11,7 +11,8 @@ gives one signature.  As `k` differences can't touch every group more than
 
 from __future__ import annotations
 
-from functools import lru_cache
+import math
+from functools import lru_cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -260,9 +261,12 @@ def _dealt(members: DataFrame, block: int) -> DataFrame:
     return _paired(members.join(sizes, "cluster"))
 
 
-def _paired(members: DataFrame) -> DataFrame:
+def _paired(members: DataFrame, turn: int = 0, turns: int = 1) -> DataFrame:
+    """The copies for the pairs of blocks whose turn it is.  In each turn a block meets about as many
+    others, so all turns have about the same number of copies."""
+    theirs = lambda other: F.floor((F.col("part") + other) % F.col("blocks") * turns / F.col("blocks")) == turn
     return (members.withColumn("part", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("other", F.explode(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), theirs)))
             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
 
 
@@ -279,7 +283,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
     share just a passage meet there too, so counts of 64 bytes a set first cut the clusters
     down to sets that can be similar; only their elements are then compared.  Either is done
     in pairs of blocks of about `block` sets, so no task holds more than two blocks, and what
-    leaves a task is a spanning forest of its links.
+    leaves a task is a spanning forest of its links.  Texts take their turns at that: each turn
+    shuffles about one copy of a text, however many blocks its cluster has.
     """
     signed = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
                   .mapInArrow(_signed(width, percent), "doc_id bigint, n_shingles bigint, set_id bigint, counts binary, signatures array<bigint>"))
@@ -290,11 +295,13 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     close = close.repartition(tasks, "cluster", "low", "high")
     clusters = _clusters(stored(close.groupBy("cluster", "low", "high").applyInArrow(_close(percent), "u bigint, v bigint"), "close"))
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n"))
+    turns = math.ceil(sizes.agg(F.sum(F.col("n") * F.col("blocks")) / F.sum("n")).first()[0] or 1)
     wanted = clusters.join(sizes, "cluster").join(holders, "set_id").select("doc_id", "set_id", "cluster", "blocks")
     sets = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).join(wanted, "doc_id")
-    links = stored(_paired(sets).groupBy("cluster", "low", "high").applyInArrow(_verified(width, percent), "u bigint, v bigint"), "links")
-    linked = connected_components(links).toDF("set_id", "root")
+    compared = lambda turn: lambda rows: _paired(rows, turn, turns).groupBy("cluster", "low", "high").applyInArrow(_verified(width, percent), "u bigint, v bigint")
+    links = used_up(sets, "sets", *map(compared, range(turns)))
+    linked = connected_components(reduce(DataFrame.union, links)).toDF("set_id", "root")
     placed = base.select("doc_id", "n_shingles", "set_id").join(linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

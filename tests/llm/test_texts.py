@@ -116,3 +116,12 @@ def test_license_notices_run_across_lines_but_not_texts(spark):
     found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)).orderBy("doc_id").collect()
     assert [r.labels for r in found] == ["mit", "gpl", "", "", "", "mit"]
     assert found[0].score == found[5].score == 1
+
+
+def test_texts_meet_every_block_in_turns_of_one_copy(spark):
+    sets = spark.range(60).selectExpr("id set_id", "7 blocks")
+    found = [jaccard_join._paired(sets, turn, 7).select("set_id", "low", "high").collect() for turn in range(7)]
+    assert [len(f) for f in found] == [60] * 7
+    assert {tuple(r) for f in found for r in f} == {tuple(r) for r in jaccard_join._paired(sets).select("set_id", "low", "high").collect()}
+    for f in found:  # each pair of blocks meets whole, in one turn
+        assert not {(r.low, r.high) for r in f} & {(r.low, r.high) for g in found if g is not f for r in g}
