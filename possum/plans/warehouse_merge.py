@@ -75,7 +75,7 @@ def merge_changes(spark: SparkSession, log: ChangeLog, run: str, before: Warehou
     of the run that first stored it.  Rows that are stored already change nothing.
     """
     after, counts, now = Warehouse(spark), {}, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    for name, (rows, keys) in warehouse_sources(spark, log.root, log).items():
+    for name, (rows, keys) in warehouse_sources(spark, log.root, f"{run}/_versions", log).items():
         identity = F.sha2(F.to_json(F.struct(*keys, *VERSION_ORDER), {"ignoreNullFields": "false"}), 256)
         rows = rows.withColumns({"version_key": identity, "inserted_at": F.lit(now).cast("timestamp_ntz")}).dropDuplicates(["version_key"])
         columns, (_, folders) = rows.columns, before.tables.get(name, (None, {}))
@@ -95,7 +95,8 @@ def merge_changes(spark: SparkSession, log: ChangeLog, run: str, before: Warehou
             merged = merged.unionByName(before.read(name, touched).select(columns))
         versions = scd2(merged, keys)
         if touched:
-            versions.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")).repartition("part").write.partitionBy("part").parquet(f"{run}/{name}")
+            # Rows stay where their key's history was put together, so every task writes to every part.
+            versions.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")).write.partitionBy("part").parquet(f"{run}/{name}")
         folders = {**folders, **{part: f"{run}/{name}/part={part}" for part in touched}}
         if name in DIMENSION_TABLES.values() and UNKNOWN not in folders:
             folders[UNKNOWN] = f"{run}/{name}_unknown"

@@ -97,3 +97,11 @@ def test_payroll_week_start(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 7), 1), (dt.date(2024, 1, 7), 0)], "d date, o int")
     starts = [r.s for r in df.select(week_start("d", "o").alias("s")).collect()]
     assert starts == [dt.date(2024, 1, 1), dt.date(2024, 1, 7)]
+
+
+def test_versions_of_a_table_are_built_in_one_shuffle(spark):
+    from possum.plans.warehouse import build_table
+    rows = spark.range(9).selectExpr("id % 3 id", "id sequence_number", "1L src_version", "id last_commit_timestamp", "'f' filename")
+    table = build_table(rows, ["id"], "shifts").sortWithinPartitions("id", "version_number")
+    assert table._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.id, r.version_number) for r in table.collect()) == [(i, n) for i in range(3) for n in (1, 2, 3)]
