@@ -7,6 +7,9 @@ similar sets differ in at most `k` elements.  The element domain is hashed into
 groups of partitions, and every subset of all but `slack` partitions of a group
 gives one signature.  As `k` differences can't touch every group more than
 `slack` times, two similar sets always share a signature: no link is missed.
+There are more groups than that takes, so similar sets share several signatures, and
+each set can do without its most common ones.  Otherwise a passage that many texts
+quote would bring all of them together.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +35,12 @@ CELLS = 64
 # Two partitions with one left out find the same links, but need more spare groups, up to
 # three times as many signatures.
 PARTS, SLACK, DEPTH = 1, 0, 3
+# Further groups, as a share of the others, in whose place the most common signatures are left out.
+ROOM = 0.1
+# Texts from which common shingles are learnt, and how many of these are kept at most.
+SAMPLE, COMMON = 20_000, 200_000
+Common = tuple[np.ndarray, np.ndarray]
+NONE_COMMON: Common = (np.zeros(0, U), np.zeros(0, np.int64))
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -81,20 +91,30 @@ def layout(band: int, percent: int) -> tuple[int, int]:
         empty = subsets * (1 - 1 / subsets) ** least
         if spare >= empty + 3 * empty ** 0.5:
             break
-    return k, spare
+    return k, spare + int(ROOM * (k + spare))
 
 
-def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
+def _holders(elements: np.ndarray, common: Common) -> np.ndarray:
+    """In how many texts of the sample each element was found; 0 if it isn't common."""
+    known, counts = common
+    if not len(known):
+        return np.zeros(len(elements), np.int64)
+    at = np.minimum(np.searchsorted(known, elements), len(known) - 1)
+    return np.where(known[at] == elements, counts[at], 0)
+
+
+def signatures(elements: np.ndarray, percent: int, common: Common = NONE_COMMON) -> np.ndarray:
     """Signatures of a set: of its own band, and of that of the largest similar sets.
+    Which elements are common, in ascending order with their counts, must be the same for all sets.
     Equal sets are found by their hash; bands in which only those are similar have none."""
-    size, out = len(elements), [np.zeros(0, U)]
+    size, out, holders = len(elements), [np.zeros(0, U)], _holders(elements, common)
     for band in {band_of(size, percent), band_of(size * 100 // percent, percent)} if size else ():
         if layout(band, percent)[0]:
-            out.append(_of_band(elements, *layout(band, percent), band, 0))
+            out.append(_of_band(elements, holders, *layout(band, percent), band, 0))
     return np.concatenate(out)
 
 
-def _of_band(elements: np.ndarray, k: int, spare: int, band: int, depth: int) -> np.ndarray:
+def _of_band(elements: np.ndarray, holders: np.ndarray, k: int, spare: int, band: int, depth: int) -> np.ndarray:
     groups = k // (SLACK + 1) + spare
     values = mix(elements + U(depth))
     part = (values % U(groups * PARTS)).astype(np.int64)
@@ -102,20 +122,27 @@ def _of_band(elements: np.ndarray, k: int, spare: int, band: int, depth: int) ->
     filled = np.bincount(part, minlength=groups * PARTS)
     sums = np.concatenate([np.zeros(1, U), np.cumsum(values[order] * values[order] + values[order])])
     ends = np.cumsum(filled)
-    sums, filled = (sums[ends] - sums[ends - filled]).reshape(groups, PARTS), filled.reshape(groups, PARTS)
-    out, barren = [], np.zeros(groups, bool)
+    rarest = np.full(groups * PARTS, np.iinfo(np.int64).max)
+    rarest[filled > 0] = np.minimum.reduceat(holders[order], (ends - filled)[filled > 0])
+    sums, filled, rarest = (sums[ends] - sums[ends - filled]).reshape(groups, PARTS), filled.reshape(groups, PARTS), rarest.reshape(groups, PARTS)
+    out, held, barren = [], [], np.zeros(groups, bool)
     place = mix(np.arange(groups, dtype=U) + U(band << 40) + U(depth << 56))
     for number, subset in enumerate(combinations(range(PARTS), PARTS - SLACK)):
         keys = mix(place + U(number) + sums[:, subset].sum(axis=1, dtype=U))
         empty = filled[:, subset].sum(axis=1) == 0
         barren |= empty
         out.append(keys[~empty])
+        held.append(rarest[:, subset].min(axis=1)[~empty])
     # Sets without elements in a subset would all meet there, so such subsets don't count.
     # At least `spare` groups hold a common subset; where more than that may be lost, in
     # both sets alike, another hash deals the elements out again.
     if barren.sum() >= spare:
-        out.append(_of_band(elements, k, spare, band, depth + 1) if depth < DEPTH else mix(np.array([band], U)))
-    return np.concatenate(out)
+        out.append(_of_band(elements, holders, k, spare, band, depth + 1) if depth < DEPTH else mix(np.array([band], U)))
+        return np.concatenate(out)
+    # Similar sets share at least `spare - barren` signatures.  If each leaves out one less, by an
+    # order that is the same for all sets, both keep the first that they share.
+    keys = np.concatenate(out)
+    return keys[np.lexsort((keys, np.concatenate(held)))][:len(keys) - int(spare - 1 - barren.sum())]
 
 
 def _links(ids: np.ndarray, sets: list[np.ndarray], rows: range, percent: int) -> list[tuple[int, int]]:
@@ -151,7 +178,23 @@ def _spanning(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return kept
 
 
-def _signed(width: int, percent: int):
+def _common_shingles(docs: DataFrame, width: int) -> Common:
+    """The shingles that most texts of a sample hold.  They only decide which signatures are left
+    out, so a sample does for any number of texts."""
+    def run(batches):
+        for batch in batches:
+            for _, texts in chunks(batch.column(0).to_pylist()):
+                yield pa.record_batch({"shingle": pa.array(np.concatenate(shingle_sets(texts, width)).view(np.int64))})
+
+    share = docs.count() // SAMPLE + 1
+    found = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text").mapInArrow(run, "shingle bigint")
+    rows = found.groupBy("shingle").count().where("count > 2").orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow()
+    known, counts = rows["shingle"].to_numpy().view(U), rows["count"].to_numpy()
+    order = np.argsort(known)
+    return known[order], counts[order]
+
+
+def _signed(width: int, percent: int, common: Broadcast[Common]):
     """Of equal sets in a task only the first gets signatures, as copies would just repeat them."""
     def run(batches):
         seen = {None}
@@ -162,7 +205,7 @@ def _signed(width: int, percent: int):
                 ids = [_set_id(x) for x in sets]
                 signed = []
                 for number, elements in zip(ids, sets):
-                    signed.append(None if number in seen else signatures(elements, percent).view(np.int64))
+                    signed.append(None if number in seen else signatures(elements, percent, common.value).view(np.int64))
                     seen.add(number)
                 yield pa.record_batch({
                     "doc_id": keys.slice(first, len(texts)),
@@ -280,14 +323,15 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
 
     Only sets that share a signature are compared, and each distinct set once,
     whatever its number of copies.  Sets that signatures connect form a cluster.  Texts that
-    share just a passage meet there too, so counts of 64 bytes a set first cut the clusters
+    share just a passage may meet there too, so counts of 64 bytes a set first cut the clusters
     down to sets that can be similar; only their elements are then compared.  Either is done
     in pairs of blocks of about `block` sets, so no task holds more than two blocks, and what
     leaves a task is a spanning forest of its links.  Texts take their turns at that: each turn
     shuffles about one copy of a text, however many blocks its cluster has.
     """
-    signed = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                  .mapInArrow(_signed(width, percent), "doc_id bigint, n_shingles bigint, set_id bigint, counts binary, signatures array<bigint>"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts, width))
+    signed = texts.mapInArrow(_signed(width, percent, common), "doc_id bigint, n_shingles bigint, set_id bigint, counts binary, signatures array<bigint>")
     base, met = used_up(signed, "signatures", lambda rows: rows.drop("signatures"), lambda rows: _meetings(rows.select(F.explode("signatures").alias("signature"), "set_id")))
     holders = base.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("counts").alias("counts"))
     close = _dealt(_clusters(_met(met)).join(holders.drop("doc_id"), "set_id"), 2 * block)
@@ -298,7 +342,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n"))
     turns = math.ceil(sizes.agg(F.sum(F.col("n") * F.col("blocks")) / F.sum("n")).first()[0] or 1)
     wanted = clusters.join(sizes, "cluster").join(holders, "set_id").select("doc_id", "set_id", "cluster", "blocks")
-    sets = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).join(wanted, "doc_id")
+    sets = texts.join(wanted, "doc_id")
     compared = lambda turn: lambda rows: _paired(rows, turn, turns).groupBy("cluster", "low", "high").applyInArrow(_verified(width, percent), "u bigint, v bigint")
     links = used_up(sets, "sets", *map(compared, range(turns)))
     linked = connected_components(reduce(DataFrame.union, links)).toDF("set_id", "root")

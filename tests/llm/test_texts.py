@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -31,6 +32,19 @@ def test_jaccard_components_equal_all_pairs(docs, rows, width, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(s), root[d]) for d, s in sets.items()}
 
 
+def test_texts_that_quote_a_passage_do_not_meet():
+    draw = np.random.default_rng(1)
+    quote = np.sort(draw.integers(0, 2 ** 63, 20).astype(np.uint64))
+    own = [draw.integers(0, 2 ** 63, 180).astype(np.uint64) for _ in range(300)]
+    sets = [np.unique(np.concatenate([quote, x])) for x in own]
+    pairs = lambda common: sum(n - 1 for n in Counter(s for x in sets for s in set(jaccard_join.signatures(x, 80, common).tolist())).values())
+    common = quote, np.full(20, 300)
+    assert pairs(common) == 0 < pairs(jaccard_join.NONE_COMMON)
+    for x in sets:  # 20 of 200 changed: a similarity of 0.82
+        near = np.unique(np.concatenate([x[20:], draw.integers(0, 2 ** 63, 20).astype(np.uint64)]))
+        assert set(jaccard_join.signatures(x, 80, common).tolist()) & set(jaccard_join.signatures(near, 80, common).tolist())
+
+
 def test_one_of_each_keeps_texts_without_copies(docs, rows, nothing):
     kept = [r.doc_id for r in jaccard_join.one_of_each(docs, 3, 90).collect()]
     assert len(kept) == len(set(kept)) and 1 in kept and 105 not in kept and None in kept and {100, 101, 102} <= set(kept)
