@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -18,6 +19,7 @@ from itertools import chain
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ from possum.llm.common import table
 
 # How a text is cut into pieces before merging; part of the vocabulary's definition.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The same cuts, found faster: in texts of ASCII characters only, and in others.
+ASCII_CUTS = re.compile(r""" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+""")
+CUTS = regex.compile(r""" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+""")
 REMEMBERED = 300_000  # pieces that a task keeps encoded
 
 # best.k holds the merged token above, and the place of the pair in the lower 32 bits.
@@ -46,7 +51,7 @@ WITH RECURSIVE steps(step, piece, place, token, before, next, right_token) AS (
 final AS (SELECT piece, max(step) AS step FROM steps GROUP BY piece)
 SELECT piece, place, token FROM steps JOIN final USING (piece, step) ORDER BY piece, place
 """
-DECODE = "SELECT text, string_agg(hex, '' ORDER BY place) AS data FROM ids JOIN tokens USING (token) GROUP BY text"
+DECODE = "SELECT text, unhex(string_agg(hex, '' ORDER BY place)) AS data FROM ids JOIN tokens USING (token) GROUP BY text"
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -56,7 +61,9 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranks[i] for i in range(len(ranks))]
 
 
-Piece = tuple[list[int], str, bytes]
+def _lists(sizes: np.ndarray, values: pa.Array) -> pa.ListArray:
+    """The values in lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
 
 
 class Tokenizer:
@@ -67,7 +74,13 @@ class Tokenizer:
         self._fill("merges", left_token=[m[0] for m in merges], right_token=[m[1] for m in merges], merged=[m[2] for m in merges])
         self._fill("tokens", token=list(range(len(tokens))), hex=[t.hex() for t in tokens])
         self.single = np.array([self.ids[bytes([b])] for b in range(256)])
-        self.known: dict[str, Piece] = {}
+        self.names = pa.array([str(i) for i in range(len(tokens))], pa.binary())
+        self._forget()
+
+    def _forget(self) -> None:
+        """Of each known piece its number, and by that its ids, these joined by commas, and its decoded bytes."""
+        self.known: dict[str, int] = {}
+        self.pieces = pa.table({"ids": pa.array([], pa.list_(pa.int32())), "joined": pa.array([], pa.binary()), "data": pa.array([], pa.binary())})
 
     def _fill(self, name: str, **columns) -> None:
         small = {k: pa.array(v, None if isinstance(v[0], str) else pa.int32()) for k, v in columns.items() if len(v)}
@@ -78,41 +91,56 @@ class Tokenizer:
     def _learn(self, pieces: list[str]) -> None:
         """Encodes new pieces, and decodes what came out; one that is a token is that token."""
         data = [p.encode("utf-8", "surrogatepass") for p in pieces]
-        ids = [[self.ids[d]] if d in self.ids else None for d in data]
-        long = [i for i, x in enumerate(ids) if x is None]
+        whole = [i for i, d in enumerate(data) if d in self.ids]
+        order, ids = whole, [_lists(np.ones(len(whole), int), pa.array([self.ids[data[i]] for i in whole], pa.int32()))]
+        long = [i for i, d in enumerate(data) if d not in self.ids]
         for at in range(0, len(long), 20_000):
             part = long[at:at + 20_000]
             sizes = np.fromiter((len(data[i]) for i in part), np.int64, len(part))
             ends = np.cumsum(sizes)
             self._fill("bytes", piece=np.repeat(np.arange(len(part)), sizes), place=np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes),
                        token=self.single[np.frombuffer(b"".join([data[i] for i in part]), np.uint8)])
-            found = self.con.sql(ENCODE).to_arrow_table()
-            tokens = found["token"].to_pylist()
-            ends = np.cumsum(np.bincount(found["piece"].to_numpy())).tolist()
-            for i, begin, end in zip(part, [0, *ends], ends):
-                ids[i] = tokens[begin:end]
-        self.known.update((p, (x, ",".join(map(str, x)), d)) for p, x, d in zip(pieces, ids, self.decode(ids)))
-
-    def pieces(self, texts: list[str]) -> Iterator[list[Piece]]:
-        """For each text its pieces, each as ids, ids joined by commas, and decoded bytes."""
-        cut = [PATTERN.findall(t) for t in texts]
+            found = self.con.sql(ENCODE).to_arrow_table().combine_chunks()
+            ids.append(_lists(np.bincount(found["piece"].to_numpy()), pa.array(found["token"].to_numpy(), pa.int32())))
+            order = order + part
+        ids = pa.concat_arrays(ids)
+        joined = pc.binary_join(_lists(ids.value_lengths().to_numpy(), self.names.take(ids.flatten())), b",")
+        self.known.update(zip(map(pieces.__getitem__, order), range(len(self.known), len(self.known) + len(order))))
+        self.pieces = pa.concat_tables([self.pieces, pa.table({"ids": ids, "joined": joined, "data": self.decode(ids)})]).combine_chunks()
+
+    def cut(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many pieces each text has, and the numbers of all of them."""
+        cut = [(ASCII_CUTS if t.isascii() else CUTS).findall(t) for t in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self._forget()
         if new := list(set(chain.from_iterable(cut)).difference(self.known)):
             self._learn(new)
-        return (list(map(self.known.__getitem__, x)) for x in cut)
+        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+        return sizes, np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, sizes.sum())
+
+    def ids_of(self, texts: list[str]) -> pa.ListArray:
+        sizes, numbers = self.cut(texts)
+        ids = self.pieces["ids"].combine_chunks().take(pa.array(numbers))
+        ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])[np.cumsum(sizes)]
+        return _lists(np.diff(ends, prepend=0), ids.flatten())
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [list(chain.from_iterable(p[0] for p in x)) for x in self.pieces(texts)]
+        return self.ids_of(texts).to_pylist()
+
+    def digests(self, texts: list[str]) -> tuple[list[int], list[str], list[str]]:
+        """For each text the number of its ids, and SHA-256 of the ids joined by commas and of the decoded bytes."""
+        sizes, numbers = self.cut(texts)
+        joined, data = (pc.binary_join(_lists(sizes, self.pieces[c].combine_chunks().take(pa.array(numbers))), by).to_pylist() for c, by in (("joined", b","), ("data", b"")))
+        return [x.count(b",") + 1 if x else 0 for x in joined], *([hashlib.sha256(x).hexdigest() for x in found] for found in (joined, data))
 
-    def decode(self, ids: list[list[int]]) -> list[bytes]:
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; none for null."""
+        sizes = ids.value_lengths().fill_null(0).to_numpy()
         ends = np.cumsum(sizes)
-        self._fill("ids", text=np.repeat(np.arange(len(ids)), sizes), place=np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes),
-                   token=np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()))
-        found = self.con.sql(DECODE).to_arrow_table()
-        texts = dict(zip(found["text"].to_pylist(), found["data"].to_pylist()))
-        return [bytes.fromhex(texts.get(i, "")) for i in range(len(ids))]
+        self._fill("ids", text=np.repeat(np.arange(len(ids)), sizes), place=np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes), token=ids.flatten().to_numpy())
+        found = self.con.sql(DECODE).to_arrow_table().combine_chunks()
+        rows = pc.index_in(pa.array(np.arange(len(ids)), pa.int32()), found["text"].combine_chunks())
+        return pa.array(found["data"].combine_chunks(), pa.binary()).take(rows).fill_null(b"")
 
 
 @lru_cache(maxsize=1)
@@ -140,7 +168,7 @@ def encode_documents(docs: DataFrame, ranks: str, *more: str) -> DataFrame:
         for batch in batches:
             for first, texts in _texts(batch):
                 part = batch.slice(first, len(texts))
-                yield pa.record_batch({"doc_id": part.column(0), "ids": pa.array(tokenizer(tokens).encode(texts), pa.list_(pa.int32())), **{c: part.column(c) for c in more}})
+                yield pa.record_batch({"doc_id": part.column(0), "ids": tokenizer(tokens).ids_of(texts), **{c: part.column(c) for c in more}})
 
     types = "".join(f", `{f.name}` {f.dataType.simpleString()}" for c in more for f in [docs.schema[c]])
     return _keyed(docs, *more).mapInArrow(run, "doc_id bigint, ids array<int>" + types)
@@ -154,7 +182,7 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                texts = tokenizer(tokens).decode([x or [] for x in part.column(1).to_pylist()])
+                texts = tokenizer(tokens).decode(part.column(1)).to_pylist()
                 yield pa.record_batch({"doc_id": part.column(0), "text": pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())})
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, text string")
@@ -172,12 +200,7 @@ def token_digests(docs: DataFrame, ranks: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             for first, texts in _texts(batch):
-                n, ids, data = [], [], []
-                for pieces in tokenizer(tokens).pieces(texts):
-                    joined = ",".join([p[1] for p in pieces])
-                    n.append(joined.count(",") + 1 if joined else 0)
-                    ids.append(hashlib.sha256(joined.encode()).hexdigest())
-                    data.append(hashlib.sha256(b"".join([p[2] for p in pieces])).hexdigest())
+                n, ids, data = tokenizer(tokens).digests(texts)
                 yield pa.record_batch({"doc_id": batch.column(0).slice(first, len(texts)), "n_tokens": pa.array(n, pa.int64()),
                                        "ids_sha256": pa.array(ids), "decoded_sha256": pa.array(data)})
 

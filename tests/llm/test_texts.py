@@ -100,6 +100,12 @@ def test_bpe_equals_tiktoken():
     assert byte_bpe.Tokenizer(tuple(tokens)).encode(texts) == [known.encode_ordinary(t) for t in texts]
 
 
+def test_bpe_cuts_follow_the_pattern():
+    for c in map(chr, [*range(0x250), 0x660, 0x2003, 0x2028, 0x3000, 0x4E00]):
+        text = f"It's{c}{c}x {c}1 'LL {c} \n"
+        assert (byte_bpe.ASCII_CUTS if text.isascii() else byte_bpe.CUTS).findall(text) == byte_bpe.PATTERN.findall(text)
+
+
 def test_license_notices_and_phrases(spark, nothing):
     texts = ["Licensed under the MIT License.", "x Apache License, Version 2.0", "cc by nc, cc by nc", "permission is hereby granted free of charge to any person obtaining a copy of this program",
              "under the mit", None, "redistribution and use in source\nand binary forms with or without modification are permitted"]
