@@ -1,8 +1,8 @@
 """Brings a stored warehouse up to date with newly landed changes.
 
 A table is stored in parts by a hash of its natural key, so a key's whole history lies in
-one part.  New rows take their place in the histories of the parts that they touch; only
-these parts are written again, in the new run's folder.  An index written last names every
+one part.  New rows take their place in the histories of the parts that they touch, which are
+written again in the new run's folder.  An index written last names every
 part's folder, so readers see all of a run or nothing, and untouched parts stay where they are.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,27 +77,28 @@ def merge_changes(spark: SparkSession, log: ChangeLog, run: str, before: Warehou
     after, counts, now = Warehouse(spark), {}, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     for name, (rows, keys) in warehouse_sources(spark, log.root, f"{run}/_versions", log).items():
         identity = F.sha2(F.to_json(F.struct(*keys, *VERSION_ORDER), {"ignoreNullFields": "false"}), 256)
-        rows = rows.withColumns({"version_key": identity, "inserted_at": F.lit(now).cast("timestamp_ntz")}).dropDuplicates(["version_key"])
+        rows = rows.withColumns({"version_key": identity, "inserted_at": F.lit(now).cast("timestamp_ntz")})
         columns, (_, folders) = rows.columns, before.tables.get(name, (None, {}))
-        reached = None
+        part, reached = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int").alias("part"), None
+        merged = rows.select("*", part, F.lit(True).alias("is_new"))
         if folders:
-            stored = before.read(name)
-            reached = stored.agg(F.max("sequence_number")).first()[0]
-            rows = rows.join(stored.select("version_key"), "version_key", "left_anti")
-        rows = rows.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
-        rows.write.parquet(f"{run}/_new/{name}")
-        rows = spark.read.schema(rows.schema).parquet(f"{run}/_new/{name}")
-        late = F.count_if(F.col("sequence_number") <= F.lit(reached)) if reached is not None else F.lit(0)
-        total = rows.agg(F.count("*"), F.count_distinct(F.struct(*keys)), late, F.collect_set("part")).first()
-        counts[name], touched = tuple(total[:3]), total[3]
-        merged = rows.select(columns)
-        if folders and touched:
-            merged = merged.unionByName(before.read(name, touched).select(columns))
-        versions = scd2(merged, keys)
-        if touched:
-            # Rows stay where their key's history was put together, so every task writes to every part.
-            versions.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")).write.partitionBy("part").parquet(f"{run}/{name}")
-        folders = {**folders, **{part: f"{run}/{name}/part={part}" for part in touched}}
+            reached = before.read(name).agg(F.max("sequence_number")).first()[0]
+            met = [r.part for r in merged.select("part").distinct().collect()]
+            merged = merged.unionByName(before.read(name, met).select(*columns, part, F.lit(False).alias("is_new")))
+        # One shuffle and one sort put each history together, drop copies (a stored row stays), number it and deal it to its part.
+        place, history = F.struct(*VERSION_ORDER), Window.partitionBy("part", *keys).orderBy(*VERSION_ORDER, "is_new")
+        merged = merged.withColumn("copy", F.lag(place).over(history).eqNullSafe(place)).where("not copy").drop("copy")
+        versions = scd2(merged, ["part", *keys])
+        so_far = Window.partitionBy("part", *keys).orderBy(*VERSION_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+        late = F.col("is_new") & (F.col("sequence_number") <= F.lit(reached)) if reached is not None else F.lit(False)
+        seen = Observation()
+        versions.withColumn("new_before", F.count_if("is_new").over(so_far)).observe(
+            seen, F.count_if("is_new").alias("new"), F.count_if(F.expr("is_new and new_before = 1")).alias("keys"), F.count_if(late).alias("late"),
+            F.collect_set(F.when(F.col("is_new"), F.col("part"))).alias("touched"),
+        ).drop("is_new", "new_before").write.partitionBy("part").parquet(f"{run}/{name}")
+        found, versions = seen.get, versions.drop("part", "is_new")
+        counts[name] = found["new"], found["keys"], found["late"]
+        folders = {**folders, **{part: f"{run}/{name}/part={part}" for part in found["touched"]}}
         if name in DIMENSION_TABLES.values() and UNKNOWN not in folders:
             folders[UNKNOWN] = f"{run}/{name}_unknown"
             _unknown_member(versions.schema, spark, now).write.parquet(folders[UNKNOWN])

@@ -14,6 +14,7 @@ def test_steps_equal_one_build(spark, small, tmp_path):
     second, counts = merge_changes(spark, LandedLog(spark, small, start=cutoff), run("2"), Warehouse(spark, run("1")), 3)
     third, nothing = merge_changes(spark, LandedLog(spark, small, start=cutoff), run("3"), Warehouse(spark, run("2")), 3)
     whole, _ = merge_changes(spark, ChangeLog(spark, small), run("all"), Warehouse(spark), 3)
+    assert not (tmp_path / "1" / "_new").exists()  # rows go to their part at once, not by way of a second copy
     assert counts["checks"][0] > 0 and counts["items"][0] > 0 and not any(sum(c) for c in nothing.values())
     assert {name: parts for name, (_, parts) in third.tables.items()} == {name: parts for name, (_, parts) in second.tables.items()}
     for name in ("checks", "items", "refunds", "shifts", "menu_items", "overtime_rules"):
