@@ -9,7 +9,7 @@ import os
 from possum.plans import checks, exports, feeds
 from possum.plans.checks import CheckDocument
 from possum.plans.reports import closed_checks
-from possum.sources.sinks import write_daily_csv, write_partitioned_csv
+from possum.sources.sinks import write_daily_csv, write_partitioned_csv, written_rows
 
 
 def test_partner_files_of_every_day(spark, small, tmp_path):
@@ -53,3 +53,11 @@ def test_small_files_are_written_by_many_tasks(spark, tmp_path):
     write_partitioned_csv(days.selectExpr("*", "1 amount"), str(tmp_path), ["location_id", "fiscal_date"])
     files = [f for _, _, names in os.walk(tmp_path) for f in names if f.startswith("part-")]
     assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
+
+
+def test_rows_of_many_folders_are_counted_by_few_tasks(spark, tmp_path):
+    days = spark.range(80).selectExpr("id location_id", "date'2026-01-01' fiscal_date", "1 amount")
+    write_partitioned_csv(days, str(tmp_path), ["location_id", "fiscal_date"])
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual = spark.conf.get(setting)
+    assert written_rows(spark, str(tmp_path)) == 80 and spark.conf.get(setting) == usual
