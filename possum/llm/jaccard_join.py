@@ -145,37 +145,44 @@ def _of_band(elements: np.ndarray, holders: np.ndarray, k: int, spare: int, band
     return keys[np.lexsort((keys, np.concatenate(held)))][:len(keys) - int(spare - 1 - barren.sum())]
 
 
-def _links(ids: np.ndarray, sets: list[np.ndarray], rows: range, percent: int) -> list[tuple[int, int]]:
-    """Links of the sets numbered in `rows` to later ones, from counts over shared elements."""
+class _Forest:
+    """Links that connect sets, numbered from 0.  A link within a tree is not kept, so many
+    similar sets have no more links than sets."""
+
+    def __init__(self, n: int):
+        self.tree, self.links = np.arange(n), []
+
+    def apart(self, i: int, end: int | None = None) -> np.ndarray:
+        """The sets after the given one, up to `end`, that aren't connected with it."""
+        return np.flatnonzero(self.tree[i + 1:end] != self.tree[i]) + i + 1
+
+    def connect(self, i: int, others: np.ndarray) -> None:
+        """Links a set with one set of each tree that `others`, which aren't connected with it, belong to."""
+        if len(others):
+            trees, first = np.unique(self.tree[others], return_index=True)
+            self.links += [(i, j) for j in others[first].tolist()]
+            self.tree[np.isin(self.tree, trees)] = self.tree[i]
+
+    def table(self, ids: np.ndarray) -> pa.Table:
+        u, v = np.array(self.links, np.int64).reshape(-1, 2).T
+        return pa.table({"u": pa.array(ids[u], pa.int64()), "v": pa.array(ids[v], pa.int64())})
+
+
+def _linked(sets: list[np.ndarray], rows: range, percent: int) -> _Forest:
+    """Connects the sets numbered in `rows` with similar later ones, by counts over shared elements."""
     sizes = np.array([len(x) for x in sets])
     owners = np.repeat(np.arange(len(sets)), sizes)
     _, elements = np.unique(np.concatenate(sets), return_inverse=True)
     order = np.argsort(elements, kind="stable")
     begins = np.concatenate([[0], np.cumsum(np.bincount(elements))])
-    holders, ends, found = owners[order], np.cumsum(sizes), []
+    holders, ends, forest = owners[order], np.cumsum(sizes), _Forest(len(sets))
     for i in rows:
-        own = elements[ends[i] - sizes[i]:ends[i]]
-        shared = np.bincount(np.concatenate([holders[begins[e]:begins[e + 1]] for e in own]), minlength=len(sets))
-        near = np.flatnonzero(100 * shared >= percent * (sizes + sizes[i] - shared))
-        found += [(int(ids[i]), int(ids[j])) for j in near if j > i]
-    return found
-
-
-def _spanning(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """As many of the links as connect the same vertices."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while parent.setdefault(x, x) != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    kept = []
-    for a, b in links:
-        if (x := root(a)) != (y := root(b)):
-            parent[x] = y
-            kept.append((a, b))
-    return kept
+        others = forest.apart(i)
+        if len(others):
+            own = elements[ends[i] - sizes[i]:ends[i]]
+            shared = np.bincount(np.concatenate([holders[begins[e]:begins[e + 1]] for e in own]), minlength=len(sets))[others]
+            forest.connect(i, others[100 * shared >= percent * (sizes[others] + sizes[i] - shared)])
+    return forest
 
 
 def _common_shingles(docs: DataFrame, width: int) -> Common:
@@ -228,16 +235,15 @@ def _close(percent: int):
         group = group.sort_by([("n_shingles", "ascending"), ("set_id", "ascending")])
         ids, sizes, parts = (group[c].to_numpy() for c in ("set_id", "n_shingles", "part"))
         counts = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
-        ends, both, links = np.searchsorted(sizes, sizes * 100 // percent, side="right"), parts.min() != parts.max(), []
+        ends, both, forest = np.searchsorted(sizes, sizes * 100 // percent, side="right"), parts.min() != parts.max(), _Forest(len(ids))
         for i, end in enumerate(ends):
-            # Sets of a and b elements that share enough differ in (a + b) (100 - p) / (100 + p) at most.
-            apart = np.abs(counts[i + 1:end] - counts[i]).sum(axis=1)
-            near = (100 + percent) * apart <= (100 - percent) * (sizes[i + 1:end] + sizes[i])
+            others = forest.apart(i, end)
             if both:
-                near &= parts[i + 1:end] != parts[i]
-            links += [(int(ids[i]), int(ids[j])) for j in np.flatnonzero(near) + i + 1]
-        links = _spanning(links)
-        return pa.table({"u": pa.array([a for a, _ in links], pa.int64()), "v": pa.array([b for _, b in links], pa.int64())})
+                others = others[parts[others] != parts[i]]
+            # Sets of a and b elements that share enough differ in (a + b) (100 - p) / (100 + p) at most.
+            differ = np.abs(counts[others] - counts[i]).sum(axis=1)
+            forest.connect(i, others[(100 + percent) * differ <= (100 - percent) * (sizes[others] + sizes[i])])
+        return forest.table(ids)
     return run
 
 
@@ -283,8 +289,7 @@ def _verified(width: int, percent: int):
             return pa.table({"u": pa.array([], pa.int64()), "v": pa.array([], pa.int64())})
         # A group of two blocks compares one with the other; each block alone is a group too.
         rows = range(int((parts[first] == parts[0]).sum()) if parts[0] != parts[-1] else len(first))
-        links = _spanning(_links(ids[first], sets, rows, percent))
-        return pa.table({"u": pa.array([a for a, _ in links], pa.int64()), "v": pa.array([b for _, b in links], pa.int64())})
+        return _linked(sets, rows, percent).table(ids[first])
     return run
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -45,6 +47,19 @@ def test_texts_that_quote_a_passage_do_not_meet():
         assert set(jaccard_join.signatures(x, 80, common).tolist()) & set(jaccard_join.signatures(near, 80, common).tolist())
 
 
+@pytest.mark.parametrize("compare", [jaccard_join._close, lambda percent: jaccard_join._verified(5, percent)])
+def test_many_near_copies_take_little_memory(compare):
+    texts = [" ".join([*(f"w{i}" for i in range(60)), f"end{n}"]).encode() for n in range(1000)]
+    sets = jaccard_join.shingle_sets(texts, 5)
+    group = pa.table({"part": [0] * 1000, "set_id": [jaccard_join._set_id(x) for x in sets], "n_shingles": [len(x) for x in sets],
+                      "counts": [jaccard_join._counts(x) for x in sets], "text": [t.decode() for t in texts]})
+    tracemalloc.start()
+    links, peak = compare(80)(group), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == 999 and set(links["u"].to_pylist() + links["v"].to_pylist()) == set(group["set_id"].to_pylist())
+    assert peak < 20e6  # a list of all pairs takes over 50 MB
+
+
 def test_one_of_each_keeps_texts_without_copies(docs, rows, nothing):
     kept = [r.doc_id for r in jaccard_join.one_of_each(docs, 3, 90).collect()]
     assert len(kept) == len(set(kept)) and 1 in kept and 105 not in kept and None in kept and {100, 101, 102} <= set(kept)
